@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["transacciones", "clientes", "cuentas", "tarjetas", "pagos", "tipo_cambio_archivos"]
@@ -43,6 +44,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, (np.ndarray, list, tuple)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
