@@ -157,3 +157,23 @@ def _as_date(value: _dt.date | str) -> _dt.date:
     if isinstance(value, _dt.date):
         return value
     return _dt.date.fromisoformat(str(value))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wallclock_instant(ts: Column | str) -> Column:
+    """A zone-less timestamp as the TIMESTAMP instant with the same wall clock in UTC.
+
+    Event-time watermarks and windows need TIMESTAMP values; going through epoch
+    microseconds keeps the conversion independent of the session time zone, so
+    hour and day windows stay aligned to the wall clock.
+    """
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(ts)))
+
+
+def instant_wallclock(ts: Column | str) -> Column:
+    """Inverse of :func:`wallclock_instant`: a TIMESTAMP instant back to its zone-less UTC wall clock."""
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
