@@ -34,6 +34,10 @@ from pesolens.operators.rates import rates_as_of, rates_by_day
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
+# Salts per hot key: a hot key's rows are shuffled to this many reduce tasks.
+DEFAULT_SALT_BUCKETS = 64
+SALT = "_salt"
+
 CUSTOMER_COLUMNS = ["nombre", "apellido_paterno", "apellido_materno", "genero", "edad", "segmento_edad"]
 ACCOUNT_COLUMNS = ["tipo_cuenta", "saldo", "estatus"]
 
@@ -59,6 +63,8 @@ def lookup(
     dim: DataFrame,
     key: str,
     hot_keys: Sequence | None = None,
+    salt_by: Sequence[str] = ("id_transaccion",),
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Left outer equi-join of ``fact`` to ``dim`` on ``key`` (SQL equality: NULLs never match).
 
@@ -66,10 +72,15 @@ def lookup(
     would silently shadow a fact column, so it is rejected up front.
 
     ``hot_keys`` lists key values known to hold a large share of the fact rows.
-    Their fact rows are joined separately against the (small) dimension rows of
-    those keys with a broadcast join, so no single task receives a hot key's
-    rows; all other rows take the ordinary shuffle join.  The result is the
-    same multiset of rows either way.
+    Their fact rows are spread over ``salt_buckets`` salts by a hash of the
+    ``salt_by`` columns, and only the dimension rows of those keys are
+    replicated once per salt; the join then runs on (key, salt).  A hot key's
+    rows are thus shuffled to many reduce tasks instead of one, in a single pass
+    over the fact table, and the result is the same multiset of rows as the
+    plain join.  The salt is a deterministic function of the row, so filters
+    still push down through it and a recomputed partition gets the same salts;
+    exact copies share a salt, and adaptive skew-join splitting covers floods
+    of copies.
     """
     clash = (set(dim.columns) - {key}) & set(fact.columns)
     if clash:
@@ -77,12 +88,12 @@ def lookup(
     if not hot_keys:
         return fact.join(dim, key, "left")
     hot = F.col(key).isin(list(hot_keys))
-    hot_fact = fact.where(hot)
-    cold_fact = fact.where(~hot | F.col(key).isNull())
-    hot_dim = dim.where(hot)
-    joined_hot = hot_fact.join(F.broadcast(hot_dim), key, "left")
-    joined_cold = cold_fact.join(dim.where(~hot), key, "left")
-    return joined_cold.unionByName(joined_hot)
+    buckets = F.lit(int(salt_buckets))
+    fact_salt = F.when(hot, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), buckets)).otherwise(F.lit(0))
+    dim_salts = F.when(hot, F.sequence(F.lit(0), F.lit(int(salt_buckets) - 1))).otherwise(F.array(F.lit(0)))
+    salted_fact = fact.withColumn(SALT, fact_salt.cast("int"))
+    salted_dim = dim.withColumn(SALT, F.explode(dim_salts))
+    return salted_fact.join(salted_dim, [key, SALT], "left").drop(SALT)
 
 
 def prepare_transactions(tx: DataFrame) -> DataFrame:
@@ -164,19 +175,20 @@ def transactions_usd_asof(tx: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def transactions_with_customers(tx: DataFrame, clientes: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def transactions_with_customers(tx: DataFrame, clientes: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
+                                hot_keys: Sequence | None = None) -> DataFrame:
     """Each transaction with the customer's names, gender, age and age segment."""
     fact = tx.select("id_transaccion", "id_cliente")
-    return lookup(fact, customer_dimension(clientes, as_of), "id_cliente").select(
+    return lookup(fact, customer_dimension(clientes, as_of), "id_cliente", hot_keys).select(
         "id_transaccion", "id_cliente", "nombre", "apellido_paterno", "apellido_materno",
         "genero", "edad", "segmento_edad",
     )
 
 
-def transactions_with_accounts(tx: DataFrame, cuentas: DataFrame) -> DataFrame:
+def transactions_with_accounts(tx: DataFrame, cuentas: DataFrame, hot_keys: Sequence | None = None) -> DataFrame:
     """Each transaction with the account's type, balance and status."""
     fact = tx.select("id_transaccion", "num_cuenta")
-    return lookup(fact, account_dimension(cuentas), "num_cuenta").select(
+    return lookup(fact, account_dimension(cuentas), "num_cuenta", hot_keys).select(
         "id_transaccion", "num_cuenta", "tipo_cuenta", "saldo", "estatus"
     )
 

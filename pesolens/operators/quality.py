@@ -10,12 +10,14 @@ so one key with very many copies does not land in a single task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pesolens.functions import nan_to_null
 from pesolens.functions.columns import _as_date, age_years
+from pesolens.operators.enrich import lookup
 
 
 def complete_rows(df: DataFrame, nan_columns: tuple[str, ...] = ()) -> DataFrame:
@@ -28,18 +30,19 @@ def complete_rows(df: DataFrame, nan_columns: tuple[str, ...] = ()) -> DataFrame
     return df.where(cond)
 
 
-def key_presence(fact: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
+def key_presence(fact: DataFrame, dim: DataFrame, key: str, flag: str, hot_keys: Sequence | None = None) -> DataFrame:
     """Add boolean ``flag``: True when ``key`` is NULL or has no row in ``dim``."""
     keys = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_present", F.lit(True))
-    joined = fact.join(keys, key, "left")
+    joined = lookup(fact, keys, key, hot_keys)
     return joined.withColumn(flag, F.col("_present").isNull()).drop("_present")
 
 
-def orphan_transactions(tx: DataFrame, clientes: DataFrame, cuentas: DataFrame) -> DataFrame:
+def orphan_transactions(tx: DataFrame, clientes: DataFrame, cuentas: DataFrame,
+                        hot_customers: Sequence | None = None, hot_accounts: Sequence | None = None) -> DataFrame:
     """Transactions whose customer or account has no row in the customer or account table."""
     fact = tx.select("id_transaccion", "id_cliente", "num_cuenta")
-    fact = key_presence(fact, clientes, "id_cliente", "sin_cliente")
-    fact = key_presence(fact, cuentas, "num_cuenta", "sin_cuenta")
+    fact = key_presence(fact, clientes, "id_cliente", "sin_cliente", hot_customers)
+    fact = key_presence(fact, cuentas, "num_cuenta", "sin_cuenta", hot_accounts)
     return fact.where(F.col("sin_cliente") | F.col("sin_cuenta")).select(
         "id_transaccion", "id_cliente", "num_cuenta", "sin_cliente", "sin_cuenta"
     )
@@ -82,10 +85,11 @@ VALIDATION_RULES = [
 ]
 
 
-def transaction_rule_failures(tx: DataFrame, clientes: DataFrame, cuentas: DataFrame) -> DataFrame:
+def transaction_rule_failures(tx: DataFrame, clientes: DataFrame, cuentas: DataFrame,
+                              hot_customers: Sequence | None = None, hot_accounts: Sequence | None = None) -> DataFrame:
     """Every transaction column plus ``motivos``: the sorted names of the rules it fails."""
-    fact = key_presence(tx, clientes, "id_cliente", "_sin_cliente")
-    fact = key_presence(fact, cuentas, "num_cuenta", "_sin_cuenta")
+    fact = key_presence(tx, clientes, "id_cliente", "_sin_cliente", hot_customers)
+    fact = key_presence(fact, cuentas, "num_cuenta", "_sin_cuenta", hot_accounts)
     checks = {
         "cliente_desconocido": F.col("_sin_cliente"),
         "cuenta_desconocida": F.col("_sin_cuenta"),
@@ -98,9 +102,10 @@ def transaction_rule_failures(tx: DataFrame, clientes: DataFrame, cuentas: DataF
     return fact.withColumn("motivos", motivos).drop("_sin_cliente", "_sin_cuenta")
 
 
-def transaction_validation(tx: DataFrame, clientes: DataFrame, cuentas: DataFrame) -> DataFrame:
+def transaction_validation(tx: DataFrame, clientes: DataFrame, cuentas: DataFrame,
+                           hot_customers: Sequence | None = None, hot_accounts: Sequence | None = None) -> DataFrame:
     """Transactions failing at least one rule: id and the sorted list of failed rule names."""
-    failures = transaction_rule_failures(tx, clientes, cuentas)
+    failures = transaction_rule_failures(tx, clientes, cuentas, hot_customers, hot_accounts)
     return failures.where(F.size("motivos") > 0)
 
 
@@ -119,11 +124,11 @@ def customer_birth_date_anomalies(clientes: DataFrame, as_of: dt.date | str) ->
     )
 
 
-def account_owner_mismatch(tx: DataFrame, cuentas: DataFrame) -> DataFrame:
+def account_owner_mismatch(tx: DataFrame, cuentas: DataFrame, hot_accounts: Sequence | None = None) -> DataFrame:
     """Pairs of a transaction and an account row of its number whose holder is another customer."""
     fact = tx.select("id_transaccion", "num_cuenta", "id_cliente")
-    acc = cuentas.select("num_cuenta", F.col("id_cliente").alias("titular"))
-    joined = fact.join(acc, "num_cuenta", "inner")
+    acc = cuentas.select("num_cuenta", F.col("id_cliente").alias("titular"), F.lit(True).alias("_cuenta"))
+    joined = lookup(fact, acc, "num_cuenta", hot_accounts).where(F.col("_cuenta").isNotNull())
     same = F.coalesce(F.col("id_cliente") == F.col("titular"), F.lit(False))
     return joined.where(~same).select("id_transaccion", "num_cuenta", "id_cliente", "titular")
 

@@ -141,12 +141,14 @@ def transactions_usd_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_with_customers(spark: SparkSession, data_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Each transaction with its customer's names, gender, age and age segment."""
-    return E.transactions_with_customers(inputs.transactions(spark, data_dir), inputs.customers(spark, data_dir), as_of)
+    return E.transactions_with_customers(inputs.transactions(spark, data_dir), inputs.customers(spark, data_dir), as_of,
+                                         inputs.hot_keys(spark, data_dir, "id_cliente"))
 
 
 def transactions_with_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its account's type, balance and status."""
-    return E.transactions_with_accounts(inputs.transactions(spark, data_dir), inputs.accounts(spark, data_dir))
+    return E.transactions_with_accounts(inputs.transactions(spark, data_dir), inputs.accounts(spark, data_dir),
+                                        inputs.hot_keys(spark, data_dir, "num_cuenta"))
 
 
 def transaction_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pesolens.operators.enrich import DEFAULT_AS_OF, enrich_transactions
 from pesolens.operators.rates import normalize_rates
+from pesolens.operators.skew import DEFAULT_MIN_ROWS, frequent_keys
 from pesolens.sources.tables import read_table
 
+# Session setting: fact tables with fewer rows than this skip hot-key detection.
+HOT_KEY_MIN_ROWS_CONF = "spark.pesolens.hotKeys.minRows"
+
+# Hot keys found per (data folder, key) in this process; data folders are treated as snapshots.
+_HOT_KEYS: dict[tuple[str, str], list] = {}
+
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transacciones")
@@ -32,12 +39,27 @@ def rates(spark: SparkSession, data_dir: str, sort: bool = False) -> DataFrame:
     return normalize_rates(rate_files(spark, data_dir), sort=sort)
 
 
+def hot_keys(spark: SparkSession, data_dir: str, key: str) -> list:
+    """Values of ``key`` holding a large share of the transactions (none for small tables)."""
+    cache_key = (data_dir, key)
+    if cache_key not in _HOT_KEYS:
+        min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS_CONF, str(DEFAULT_MIN_ROWS)))
+        _HOT_KEYS[cache_key] = frequent_keys(transactions(spark, data_dir), key, min_rows=min_rows)
+    return _HOT_KEYS[cache_key]
+
+
 def enriched(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """All transactions enriched with customer, account, calendar, risk, rate and USD columns."""
+    """All transactions enriched with customer, account, calendar, risk, rate and USD columns.
+
+    Customers and accounts that hold a large share of the transactions are found
+    first and joined map-side, so no reduce task receives all of their rows.
+    """
     return enrich_transactions(
         transactions(spark, data_dir),
         customers(spark, data_dir),
         accounts(spark, data_dir),
         rates(spark, data_dir),
         as_of,
+        hot_customers=hot_keys(spark, data_dir, "id_cliente"),
+        hot_accounts=hot_keys(spark, data_dir, "num_cuenta"),
     )

@@ -21,7 +21,8 @@ def complete_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose customer or account is missing from the customer and account tables."""
     return Q.orphan_transactions(
-        inputs.transactions(spark, data_dir), inputs.customers(spark, data_dir), inputs.accounts(spark, data_dir)
+        inputs.transactions(spark, data_dir), inputs.customers(spark, data_dir), inputs.accounts(spark, data_dir),
+        inputs.hot_keys(spark, data_dir, "id_cliente"), inputs.hot_keys(spark, data_dir, "num_cuenta"),
     )
 
 
@@ -38,7 +39,8 @@ def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Transactions failing basic rules; the failing rows are written to a quarantine table."""
     failures = Q.transaction_validation(
-        inputs.transactions(spark, data_dir), inputs.customers(spark, data_dir), inputs.accounts(spark, data_dir)
+        inputs.transactions(spark, data_dir), inputs.customers(spark, data_dir), inputs.accounts(spark, data_dir),
+        inputs.hot_keys(spark, data_dir, "id_cliente"), inputs.hot_keys(spark, data_dir, "num_cuenta"),
     )
     target = out_dir or workspace(spark, "quarantine", "transacciones")
     failures.write.mode("overwrite").parquet(target)
@@ -52,7 +54,8 @@ def customer_birth_date_anomalies(spark: SparkSession, data_dir: str, as_of: dt.
 
 def account_owner_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions made by a customer other than the registered holder of the account used."""
-    return Q.account_owner_mismatch(inputs.transactions(spark, data_dir), inputs.accounts(spark, data_dir))
+    return Q.account_owner_mismatch(inputs.transactions(spark, data_dir), inputs.accounts(spark, data_dir),
+                                    inputs.hot_keys(spark, data_dir, "num_cuenta"))
 
 
 def late_registered_transactions(spark: SparkSession, data_dir: str, limit_seconds: float = 3600.0) -> DataFrame:

@@ -35,7 +35,7 @@ def test_hot_key_split_gives_the_same_rows(spark):
     fact = spark.createDataFrame([(i % 3 if i % 5 else None, i) for i in range(200)], "k bigint, v bigint")
     dim = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c")], "k bigint, d string")
     plain = sorted(map(tuple, E.lookup(fact, dim, "k").collect()), key=str)
-    split = sorted(map(tuple, E.lookup(fact, dim, "k", hot_keys=[0]).collect()), key=str)
+    split = sorted(map(tuple, E.lookup(fact, dim, "k", hot_keys=[0], salt_by=["v"], salt_buckets=4).collect()), key=str)
     assert plain == split
 
 
