@@ -39,12 +39,17 @@ def rates(spark: SparkSession, data_dir: str, sort: bool = False) -> DataFrame:
     return normalize_rates(rate_files(spark, data_dir), sort=sort)
 
 
+def detect_hot_keys(spark: SparkSession, tx: DataFrame, key: str) -> list:
+    """Values of ``key`` holding a large share of the rows of ``tx`` (none for small tables)."""
+    min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS_CONF, str(DEFAULT_MIN_ROWS)))
+    return frequent_keys(tx, key, min_rows=min_rows)
+
+
 def hot_keys(spark: SparkSession, data_dir: str, key: str) -> list:
-    """Values of ``key`` holding a large share of the transactions (none for small tables)."""
+    """Values of ``key`` holding a large share of the transactions of ``data_dir``, found once per process."""
     cache_key = (data_dir, key)
     if cache_key not in _HOT_KEYS:
-        min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS_CONF, str(DEFAULT_MIN_ROWS)))
-        _HOT_KEYS[cache_key] = frequent_keys(transactions(spark, data_dir), key, min_rows=min_rows)
+        _HOT_KEYS[cache_key] = detect_hot_keys(spark, transactions(spark, data_dir), key)
     return _HOT_KEYS[cache_key]
 
 

@@ -12,14 +12,12 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pesolens import schemas
-from pesolens.operators import enrich as E
 from pesolens.operators import reports as R
 from pesolens.plans import inputs
-from pesolens.plans.staging import write_counted
+from pesolens.plans.staging import build_datasets, write_counted
 from pesolens.session import workspace
 from pesolens.sources.targets import CatalogTarget, Target
 
@@ -92,13 +90,14 @@ def default_target(spark: SparkSession) -> CatalogTarget:
 
 def materialized_datasets(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """The five fraud datasets, written once to ``out_dir`` and read back, ready to publish."""
-    enriched = inputs.enriched(spark, data_dir)
-    out = {}
-    for name, df in R.fraud_reports(enriched).items():
-        path = f"{out_dir}/{name}"
-        write_counted(df, path)
-        out[name] = spark.read.parquet(path)
-    return out
+    staged = {
+        "transacciones": inputs.transactions(spark, data_dir),
+        "clientes": inputs.customers(spark, data_dir),
+        "cuentas": inputs.accounts(spark, data_dir),
+        "tipo_cambio": inputs.rates(spark, data_dir),
+    }
+    build_datasets(spark, staged, out_dir)
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in schemas.DATASET_TABLES}
 
 
 def publish_datasets(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
@@ -127,4 +126,3 @@ def replace_database_table(spark: SparkSession, data_dir: str, target: Target |
     return target.read(spark, table).select("anio_mes", "total_fraudes", "monto_total", "orden")
 
 
-__all__ = ["E", "F", "publish", "publish_datasets", "replace_database_table", "verify_row_counts"]

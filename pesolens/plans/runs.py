@@ -51,16 +51,21 @@ def run_pipeline(
 
     extract = S.snapshot_tables(spark, data_dir, staging_dir, tables)
     out += [("extraccion", r.tabla, r.filas, r.estatus, r.segundos) for r in extract]
-    failed = {r.tabla for r in extract if r.estatus != "ok"}
+    extracted = {r.tabla for r in extract if r.estatus == "ok"}
 
     names = list(schemas.DATASET_TABLES)
-    if failed & set(TRANSFORM_SOURCES):
-        out += [("transformacion", n, 0, "error", 0.0) for n in names]
-        out += [("carga", schemas.DATASET_TABLES[n], 0, "error", 0.0) for n in names]
-        return out
+    failed_phases = [
+        *[("transformacion", n, 0, "error", 0.0) for n in names],
+        *[("carga", schemas.DATASET_TABLES[n], 0, "error", 0.0) for n in names],
+    ]
+    if not set(TRANSFORM_SOURCES) <= extracted:
+        return out + failed_phases
 
     start = time.monotonic()
-    written = S.build_datasets(spark, S.read_staged(spark, staging_dir), datasets_dir, as_of)
+    try:
+        written = S.build_datasets(spark, S.read_staged(spark, staging_dir), datasets_dir, as_of)
+    except Exception:
+        return out + failed_phases
     elapsed = (time.monotonic() - start) / max(len(written), 1)
     out += [("transformacion", n, rows, "ok", elapsed) for n, rows in written]
 

@@ -132,8 +132,11 @@ def build_datasets(
     written alerts (they only need flagged rows), so the full enrichment join runs
     twice (alerts, summary) instead of five times.
     """
+    tx = staged["transacciones"]
     enriched = E.enrich_transactions(
-        staged["transacciones"], staged["clientes"], staged["cuentas"], staged["tipo_cambio"], as_of
+        tx, staged["clientes"], staged["cuentas"], staged["tipo_cambio"], as_of,
+        hot_customers=inputs.detect_hot_keys(spark, tx, "id_cliente"),
+        hot_accounts=inputs.detect_hot_keys(spark, tx, "num_cuenta"),
     )
     results = []
     alerts_path = f"{out_dir}/alertas_fraude"

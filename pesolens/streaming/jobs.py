@@ -226,18 +226,26 @@ def stream_daily_usd_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest(spark, f"{base}/table", agg.schema)
 
 
-def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A staging table of current transaction versions, upserted batch by batch from the stream."""
-    base = job_dir(spark, "upsert", data_dir)
-    table_dir = f"{base}/table"
+def upsert_stream(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
+    """Merge every micro-batch into the versioned staging table keyed by transaction id.
+
+    Batch ``b`` merges into the newest version below ``b + 1`` and writes version
+    ``b + 1``, so a batch replayed after a restart rewrites the same version.
+    """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         current = versioned.latest(session, table_dir, schemas.TRANSACCIONES, below=batch_id + 1)
         versioned.write_version(U.merge(current, batch), table_dir, batch_id + 1)
 
-    run_available(_stream_of(spark, data_dir).writeStream.foreachBatch(merge_batch), f"{base}/checkpoint")
-    return read_latest(spark, table_dir, schemas.TRANSACCIONES)
+    run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)
+
+
+def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A staging table of current transaction versions, upserted batch by batch from the stream."""
+    base = job_dir(spark, "upsert", data_dir)
+    upsert_stream(_stream_of(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
+    return read_latest(spark, f"{base}/table", schemas.TRANSACCIONES)
 
 
 # Reference SQL (DuckDB) for the streaming jobs: once the whole table has been
