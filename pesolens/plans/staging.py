@@ -70,6 +70,11 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     return int(obs.get["filas"])
 
 
+def write_datasets(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> list[tuple[str, int]]:
+    """Write each named dataset to ``out_dir/<name>``, replacing the previous version; rows written per dataset."""
+    return [(name, write_counted(df, f"{out_dir}/{name}", fmt)) for name, df in datasets.items()]
+
+
 def _copy(name: str, build, path: str) -> RunRecord:
     start = time.monotonic()
     try:
@@ -146,13 +151,12 @@ def build_datasets(
     else:
         alerts = spark.read.parquet(alerts_path)
     alerts = alerts.withColumn("es_fraude_potencial", F.lit(True))
-    for name, df in [
-        ("fraude_por_categoria", R.fraud_by_category(alerts)),
-        ("fraude_por_canal", R.fraud_by_channel(alerts)),
-        ("fraude_por_mes", R.fraud_by_month(alerts)),
-        ("resumen_general", R.fraud_summary(enriched)),
-    ]:
-        results.append((name, write_counted(df, f"{out_dir}/{name}", fmt)))
+    results += write_datasets({
+        "fraude_por_categoria": R.fraud_by_category(alerts),
+        "fraude_por_canal": R.fraud_by_channel(alerts),
+        "fraude_por_mes": R.fraud_by_month(alerts),
+        "resumen_general": R.fraud_summary(enriched),
+    }, out_dir, fmt)
     return results
 
 

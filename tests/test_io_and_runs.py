@@ -102,3 +102,12 @@ def test_alerts_partitioned_by_month_read_back_by_partition(spark, data_root, sc
     assert total == fraud.fraud_alerts(spark, data_dir).count()
     undated = spark.read.parquet(f"{scratch_dir}/alerts").where("anio_mes IS NULL").count()
     assert undated == counts.where("anio_mes IS NULL").first().filas
+
+
+def test_original_spelling_and_projection_helpers(spark):
+    from pesolens.operators.projection import rename_by_position, tag_source, with_original_spelling
+
+    df = spark.createDataFrame([(2022, "2022-01", 1)], "anio int, anio_mes string, n bigint")
+    assert with_original_spelling(df).columns == ["año", "año_mes", "n"]
+    assert rename_by_position(df, ["a", "b", "c"]).columns == ["a", "b", "c"]
+    assert tag_source(df, "x").first().fuente == "x"
