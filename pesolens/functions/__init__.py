@@ -6,12 +6,14 @@ from pesolens.functions.columns import (
     band,
     calendar_parts,
     convert_currency,
+    fill_missing,
     finite_or_null,
     is_true,
     money_sum,
     nan_to_null,
     parse_dmy_date,
     parse_number,
+    parse_timestamp,
     risk_band,
     round_half_even,
     spanish_month,
@@ -19,6 +21,7 @@ from pesolens.functions.columns import (
 
 __all__ = [
     "age_segment", "age_years", "band", "calendar_parts", "convert_currency", "finite_or_null",
-    "is_true", "money_sum", "nan_to_null", "parse_dmy_date", "parse_number", "risk_band",
+    "fill_missing", "is_true", "money_sum", "nan_to_null", "parse_dmy_date", "parse_number", "parse_timestamp",
+    "risk_band",
     "round_half_even", "spanish_month",
 ]

@@ -47,6 +47,19 @@ def parse_dmy_date(c: Column | str) -> Column:
     return F.try_to_date(_col(c), "d/M/yyyy")
 
 
+def parse_timestamp(c: Column | str, fmt: str | None = None) -> Column:
+    """Parse zone-less date-time text row by row (ISO forms, or ``fmt`` when given); bad text gives NULL."""
+    c = _col(c)
+    if fmt is None:
+        return c.try_cast("timestamp_ntz")
+    return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+
+
+def fill_missing(c: Column | str, value: float = 0.0) -> Column:
+    """A missing (NULL or NaN) number replaced by ``value``."""
+    return F.coalesce(nan_to_null(c), F.lit(value))
+
+
 def parse_number(c: Column | str) -> Column:
     """Parse a finite decimal number from text; anything else (``N/E``, empty, NaN, inf) gives NULL."""
     c = _col(c)

@@ -67,6 +67,16 @@ def with_share(counts: DataFrame, total_col: str = "filas") -> DataFrame:
     return counts.withColumn("porcentaje", round_half_even(share, 2))
 
 
+def sort_by_count(report: DataFrame, key: str) -> DataFrame:
+    """Rows by total_fraudes descending, ties by ``key`` ascending (a distributed range sort)."""
+    return report.orderBy(F.desc("total_fraudes"), F.asc(key))
+
+
+def sort_by_month(report: DataFrame) -> DataFrame:
+    """Rows in month order ('yyyy-MM' text sorts in time order), the NULL month last."""
+    return report.orderBy(F.asc_nulls_last("anio_mes"))
+
+
 def fraud_by_category(enriched: DataFrame) -> DataFrame:
     """Per non-null category: count, exact total and mean of flagged amounts, ranked by count."""
     out = breakdown(flagged(enriched), ["categoria"], mean=True, keep_null=False)

@@ -77,3 +77,20 @@ def test_calendar_parts_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert tuple(rows[0]) == (dt.date(2022, 4, 3), "2022-04", 2022, "Abril", 2, "Sunday")
     assert all(v is None for v in rows[1])
+
+
+@pytest.mark.parametrize("text,expected", [("2022-01-03 14:05:00", dt.datetime(2022, 1, 3, 14, 5)),
+                                           ("2022-01-03", dt.datetime(2022, 1, 3)), ("03/01/2022", None),
+                                           ("no es fecha", None), (None, None)])
+def test_parse_timestamp_row_by_row(spark, text, expected):
+    from pesolens.functions import parse_timestamp
+
+    assert _one(spark, parse_timestamp, text, "string") == expected
+
+
+def test_parse_timestamp_with_format_and_fill_missing(spark):
+    from pesolens.functions import fill_missing, parse_timestamp
+
+    assert _one(spark, lambda c: parse_timestamp(c, "dd/MM/yyyy HH:mm"), "03/01/2022 14:05", "string") == dt.datetime(2022, 1, 3, 14, 5)
+    assert _one(spark, fill_missing, float("nan"), "double") == 0.0
+    assert _one(spark, fill_missing, None, "double") == 0.0
