@@ -120,10 +120,29 @@ def enrich_transactions(
     joined is the one published for exactly the transaction's calendar day, with
     no carrying forward.  Columns follow ``schemas.ENRICHED_COLUMNS``.
     """
+    return enrich_with_dimensions(
+        tx, customer_dimension(clientes, as_of), account_dimension(cuentas), rates_by_day(rates),
+        hot_customers, hot_accounts,
+    )
+
+
+def enrich_with_dimensions(
+    tx: DataFrame,
+    customers: DataFrame,
+    accounts: DataFrame,
+    day_rates: DataFrame,
+    hot_customers: Sequence | None = None,
+    hot_accounts: Sequence | None = None,
+) -> DataFrame:
+    """Enrichment from prepared dimensions (``customer_dimension``, ``account_dimension``, ``rates_by_day``).
+
+    Streaming jobs prepare the dimensions once, partitioned and sorted by key,
+    and reuse them for every micro-batch.
+    """
     fact = prepare_transactions(tx)
-    joined = lookup(fact, customer_dimension(clientes, as_of), "id_cliente", hot_customers)
-    joined = lookup(joined, account_dimension(cuentas), "num_cuenta", hot_accounts)
-    joined = lookup(joined, rates_by_day(rates), "fecha_dia")
+    joined = lookup(fact, customers, "id_cliente", hot_customers)
+    joined = lookup(joined, accounts, "num_cuenta", hot_accounts)
+    joined = lookup(joined, day_rates, "fecha_dia")
     joined = joined.withColumn(
         "monto_usd", convert_currency(F.col("monto"), F.col("tipo_cambio_mxn_usd"))
     )

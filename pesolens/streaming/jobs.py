@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,10 +30,41 @@ from pesolens.streaming.runner import job_dir, run_available, transaction_stream
 LATENESS = "30 days"
 
 
-def _enrich_stream(stream: DataFrame, clientes: DataFrame, cuentas: DataFrame, rates: DataFrame,
-                   as_of: dt.date | str) -> DataFrame:
-    """Stream-static enrichment: the same columns as the batch enrichment."""
-    return E.enrich_transactions(stream, clientes, cuentas, rates, as_of)
+def static_side(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """A static join side hash-partitioned and sorted by ``key`` and kept by the executors.
+
+    A stream-static join re-plans the static side for every micro-batch; kept this
+    way, each batch shuffles only its own rows to the matching partitions and joins
+    them against the stored, already sorted partitions, instead of re-reading and
+    re-shuffling the whole dimension.  Lost blocks are recomputed from the source.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+class StaticDimensions:
+    """Customer and account sides prepared for stream-static joins, released when the stream stops."""
+
+    def __init__(self, clientes: DataFrame, cuentas: DataFrame, rates: DataFrame,
+                 as_of: dt.date | str = E.DEFAULT_AS_OF):
+        self.customers = static_side(E.customer_dimension(clientes, as_of), "id_cliente")
+        self.accounts = static_side(E.account_dimension(cuentas), "num_cuenta")
+        self.day_rates = rates_by_day(rates)
+
+    def enrich(self, stream: DataFrame) -> DataFrame:
+        """Stream-static enrichment: the same columns as the batch enrichment."""
+        return E.enrich_with_dimensions(stream, self.customers, self.accounts, self.day_rates)
+
+    def release(self) -> None:
+        self.customers.unpersist()
+        self.accounts.unpersist()
+
+    def __enter__(self) -> "StaticDimensions":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.release()
 
 
 def land_stream(stream: DataFrame, sink: str, checkpoint: str) -> None:
@@ -43,8 +75,9 @@ def land_stream(stream: DataFrame, sink: str, checkpoint: str) -> None:
 def alerts_stream(stream: DataFrame, clientes: DataFrame, cuentas: DataFrame, rates: DataFrame,
                   sink: str, checkpoint: str, as_of: dt.date | str = E.DEFAULT_AS_OF) -> None:
     """Append the enriched flagged rows of the stream to the alert table (exactly once)."""
-    alerts = E.fraud_alerts(_enrich_stream(stream, clientes, cuentas, rates, as_of))
-    run_available(alerts.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    with StaticDimensions(clientes, cuentas, rates, as_of) as dims:
+        alerts = E.fraud_alerts(dims.enrich(stream))
+        run_available(alerts.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
 def _versioned_sink(table_dir: str, finish=None):
@@ -184,18 +217,18 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly flagged counts and totals kept up to date as transactions stream in."""
     base = job_dir(spark, "fraud_by_month", data_dir)
-    clientes, cuentas, rates = _statics(spark, data_dir)
-    agg = monthly_fraud_aggregate(_enrich_stream(_stream_of(spark, data_dir), clientes, cuentas, rates, E.DEFAULT_AS_OF))
-    complete_aggregate(agg, f"{base}/table", f"{base}/checkpoint")
+    with StaticDimensions(*_statics(spark, data_dir)) as dims:
+        agg = monthly_fraud_aggregate(dims.enrich(_stream_of(spark, data_dir)))
+        complete_aggregate(agg, f"{base}/table", f"{base}/checkpoint")
     return read_latest(spark, f"{base}/table", agg.schema)
 
 
 def stream_fraud_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-channel flagged counts, totals and shares kept up to date as transactions stream in."""
     base = job_dir(spark, "fraud_by_channel", data_dir)
-    clientes, cuentas, rates = _statics(spark, data_dir)
-    agg = channel_fraud_aggregate(_enrich_stream(_stream_of(spark, data_dir), clientes, cuentas, rates, E.DEFAULT_AS_OF))
-    complete_aggregate(agg, f"{base}/table", f"{base}/checkpoint", finish=finish_channel_shares)
+    with StaticDimensions(*_statics(spark, data_dir)) as dims:
+        agg = channel_fraud_aggregate(dims.enrich(_stream_of(spark, data_dir)))
+        complete_aggregate(agg, f"{base}/table", f"{base}/checkpoint", finish=finish_channel_shares)
     schema = T.StructType([agg.schema["canal"], agg.schema["total_fraudes"], agg.schema["monto_total"],
                            T.StructField("porcentaje", T.DoubleType())])
     return read_latest(spark, f"{base}/table", schema)
@@ -204,9 +237,9 @@ def stream_fraud_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline fraud figures kept up to date as transactions stream in."""
     base = job_dir(spark, "fraud_summary", data_dir)
-    clientes, cuentas, rates = _statics(spark, data_dir)
-    agg = R.fraud_summary(_enrich_stream(_stream_of(spark, data_dir), clientes, cuentas, rates, E.DEFAULT_AS_OF))
-    complete_aggregate(agg, f"{base}/table", f"{base}/checkpoint")
+    with StaticDimensions(*_statics(spark, data_dir)) as dims:
+        agg = R.fraud_summary(dims.enrich(_stream_of(spark, data_dir)))
+        complete_aggregate(agg, f"{base}/table", f"{base}/checkpoint")
     return read_latest(spark, f"{base}/table", agg.schema)
 
 
