@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import assert_same, duckdb_frame
 
-from pesolens.plans import fraud, load, quality, rates, staging
+from pesolens.plans import fraud, load, payments, quality, rates, staging
 from pesolens.streaming import jobs as streams
 
 CASES = {
@@ -55,6 +55,7 @@ CASES = {
     "staging_csv_dates": (staging.staging_csv_dates, staging.STAGING_CSV_DATES_SQL),
     "staging_upsert_transactions": (staging.staging_upsert_transactions, staging.STAGING_UPSERT_TRANSACTIONS_SQL),
     "replace_database_table": (load.replace_database_table, fraud.FRAUD_BY_MONTH_SQL),
+    "payment_status_by_month": (payments.payment_status_by_month, payments.PAYMENT_STATUS_BY_MONTH_SQL),
     **{name: (getattr(streams, name), sql) for name, sql in streams.STREAM_REFERENCE_SQL.items()},
 }
 
