@@ -11,12 +11,14 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pesolens import schemas
 from pesolens.operators import reports as R
 from pesolens.plans import inputs
+from pesolens.plans.concurrency import DEFAULT_JOBS, run_all
 from pesolens.plans.staging import build_datasets, write_counted
 from pesolens.session import workspace
 from pesolens.sources.targets import CatalogTarget, Target
@@ -47,25 +49,31 @@ def publish(
     datasets: dict[str, DataFrame],
     target: Target,
     table_names: dict[str, str] = schemas.DATASET_TABLES,
+    max_jobs: int = DEFAULT_JOBS,
 ) -> list[LoadRecord]:
-    """Replace each dataset's target table, then count the rows the target holds."""
-    records = []
-    for name, df in datasets.items():
+    """Replace each dataset's target table, then count the rows the target holds.
+
+    Datasets load side by side (``max_jobs`` at a time); one failure is recorded
+    and the others still load.
+    """
+
+    def load_one(name: str, df: DataFrame) -> LoadRecord:
         table = table_names.get(name, f"etl_{name}")
         start = time.monotonic()
         try:
-            sent = df.count()
-            target.replace(df, table)
+            obs = Observation()
+            target.replace(df.observe(obs, F.count(F.lit(1)).alias("filas")), table)
+            sent = int(obs.get["filas"])
         except Exception as exc:
-            records.append(LoadRecord(table, 0, "error", None, f"{type(exc).__name__}: {str(exc)[:300]}",
-                                      time.monotonic() - start))
-            continue
+            return LoadRecord(table, 0, "error", None, f"{type(exc).__name__}: {str(exc)[:300]}",
+                              time.monotonic() - start)
         try:
             landed = target.count(spark, table)
         except Exception:
             landed = None
-        records.append(LoadRecord(table, sent, "ok", landed, None, time.monotonic() - start))
-    return records
+        return LoadRecord(table, sent, "ok", landed, None, time.monotonic() - start)
+
+    return run_all([lambda n=n, d=d: load_one(n, d) for n, d in datasets.items()], max_jobs)
 
 
 def load_frame(spark: SparkSession, records: list[LoadRecord]) -> DataFrame:

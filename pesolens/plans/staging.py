@@ -21,6 +21,7 @@ from pesolens.operators import reports as R
 from pesolens.operators import upsert as U
 from pesolens.operators.rates import normalize_rates as _normalize_rates
 from pesolens.plans import inputs
+from pesolens.plans.concurrency import DEFAULT_JOBS, run_all
 from pesolens.session import path_exists, workspace
 from pesolens.sources import versioned
 from pesolens.sources.tables import read_parquet, read_table
@@ -70,9 +71,14 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     return int(obs.get["filas"])
 
 
-def write_datasets(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> list[tuple[str, int]]:
-    """Write each named dataset to ``out_dir/<name>``, replacing the previous version; rows written per dataset."""
-    return [(name, write_counted(df, f"{out_dir}/{name}", fmt)) for name, df in datasets.items()]
+def write_datasets(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parquet",
+                   max_jobs: int = DEFAULT_JOBS) -> list[tuple[str, int]]:
+    """Write each named dataset to ``out_dir/<name>``, replacing the previous version; rows written per dataset.
+
+    The writes are independent jobs and run side by side.
+    """
+    tasks = [lambda n=name, d=df: (n, write_counted(d, f"{out_dir}/{n}", fmt)) for name, df in datasets.items()]
+    return run_all(tasks, max_jobs)
 
 
 def _copy(name: str, build, path: str) -> RunRecord:
@@ -90,20 +96,23 @@ def snapshot_tables(
     data_dir: str,
     staging_dir: str,
     tables: list[str] = schemas.SNAPSHOT_TABLES,
+    max_jobs: int = DEFAULT_JOBS,
 ) -> list[RunRecord]:
     """Copy each source table to ``staging_dir/<table>`` and the clean rate series to ``tipo_cambio``.
 
-    A source that fails is recorded as an error and the others still run.
+    A source that fails is recorded as an error and the others still run.  The
+    copies are independent jobs and run side by side.
     """
-    records = []
-    for name in tables:
-        records.append(_copy(name, lambda n=name: read_table(spark, data_dir, n), f"{staging_dir}/{name}"))
-    records.append(_copy(
+    tasks = [
+        lambda n=name: _copy(n, lambda: read_table(spark, data_dir, n), f"{staging_dir}/{n}")
+        for name in tables
+    ]
+    tasks.append(lambda: _copy(
         "tipo_cambio",
         lambda: _normalize_rates(read_table(spark, data_dir, "tipo_cambio_archivos")),
         f"{staging_dir}/tipo_cambio",
     ))
-    return records
+    return run_all(tasks, max_jobs)
 
 
 def records_frame(spark: SparkSession, records: list[RunRecord]) -> DataFrame:
