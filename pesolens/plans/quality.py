@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pesolens.operators import quality as Q
 from pesolens.operators.enrich import DEFAULT_AS_OF
