@@ -10,6 +10,7 @@ from pesolens.operators import enrich as E
 from pesolens.operators import reports as R
 from pesolens.plans import inputs
 from pesolens.plans.rates import RATE_LINES_SQL
+from pesolens.session import run_dir
 
 AS_OF = E.DEFAULT_AS_OF
 
@@ -19,9 +20,15 @@ def enrich_transactions(spark: SparkSession, data_dir: str, as_of: dt.date | str
     return inputs.enriched(spark, data_dir, as_of)
 
 
-def fraud_alerts(spark: SparkSession, data_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
-    """Every flagged transaction in the 28-column alert layout."""
-    return E.fraud_alerts(inputs.enriched(spark, data_dir, as_of))
+def fraud_alerts(spark: SparkSession, data_dir: str, as_of: dt.date | str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Every flagged transaction in the 28-column alert layout, written as the alertas_fraude dataset.
+
+    The dataset replaces its previous version; the result is read back from it.
+    """
+    alerts = E.fraud_alerts(inputs.enriched(spark, data_dir, as_of))
+    target = out_dir or run_dir(spark, data_dir, "datasets", "alertas_fraude")
+    alerts.write.mode("overwrite").parquet(target)
+    return spark.read.schema(alerts.schema).parquet(target)
 
 
 def fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pesolens.operators import reports as R
 from pesolens.plans import inputs
 from pesolens.plans.concurrency import DEFAULT_JOBS, run_all
 from pesolens.plans.staging import build_datasets, write_counted
-from pesolens.session import workspace
+from pesolens.session import run_dir, workspace
 from pesolens.sources.targets import CatalogTarget, Target
 
 LOAD_SCHEMA = T.StructType([
@@ -111,21 +111,21 @@ def materialized_datasets(spark: SparkSession, data_dir: str, out_dir: str) -> d
 def publish_datasets(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Build the five fraud datasets and load each into its target table; rows sent and rows landed."""
     target = target or default_target(spark)
-    datasets = materialized_datasets(spark, data_dir, workspace(spark, "publish", "datasets"))
+    datasets = materialized_datasets(spark, data_dir, run_dir(spark, data_dir, "publish", "datasets"))
     return load_frame(spark, publish(spark, datasets, target))
 
 
 def verify_row_counts(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Load the five datasets, then compare each target table's row count with the rows sent."""
     target = target or default_target(spark)
-    datasets = materialized_datasets(spark, data_dir, workspace(spark, "verify", "datasets"))
+    datasets = materialized_datasets(spark, data_dir, run_dir(spark, data_dir, "verify", "datasets"))
     return verify_frame(spark, publish(spark, datasets, target))
 
 
 def replace_database_table(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Load the monthly fraud report into a target table twice; the table holds it once."""
     target = target or default_target(spark)
-    path = workspace(spark, "replace", "fraude_por_mes")
+    path = run_dir(spark, data_dir, "replace", "fraude_por_mes")
     write_counted(R.fraud_by_month(inputs.enriched(spark, data_dir)), path)
     dataset = spark.read.parquet(path)
     table = "etl_fraude_por_mes_reemplazo"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pesolens.operators import quality as Q
 from pesolens.operators.enrich import DEFAULT_AS_OF
 from pesolens.plans import inputs
-from pesolens.session import workspace
+from pesolens.session import run_dir
 
 
 def complete_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def transaction_validation(spark: SparkSession, data_dir: str, out_dir: str | No
         inputs.transactions(spark, data_dir), inputs.customers(spark, data_dir), inputs.accounts(spark, data_dir),
         inputs.hot_keys(spark, data_dir, "id_cliente"), inputs.hot_keys(spark, data_dir, "num_cuenta"),
     )
-    target = out_dir or workspace(spark, "quarantine", "transacciones")
+    target = out_dir or run_dir(spark, data_dir, "quarantine", "transacciones")
     failures.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("id_transaccion", "motivos")
 

@@ -11,7 +11,7 @@ from pesolens.functions.columns import money_sum
 from pesolens.operators import rates as rate_ops
 from pesolens.plans import inputs
 from pesolens.schemas import TIPO_CAMBIO
-from pesolens.session import workspace
+from pesolens.session import run_dir
 from pesolens.sources.rate_files import rate_file_lines as _rate_file_lines
 from pesolens.sources.tables import read_parquet
 
@@ -24,7 +24,7 @@ def rate_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, date-sorted rate series; written to staging and returned as read back from there."""
     series = rate_ops.normalize_rates(inputs.rate_files(spark, data_dir))
-    target = out_dir or workspace(spark, "staging", "tipo_cambio")
+    target = out_dir or run_dir(spark, data_dir, "staging", "tipo_cambio")
     series.write.mode("overwrite").parquet(target)
     return read_parquet(spark, target, TIPO_CAMBIO).orderBy("fecha")
 
@@ -38,7 +38,7 @@ REJECTED_SCHEMA = T.StructType([
 def rate_rows_rejected(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate-file data lines the clean series drops, with the reason; written to a quarantine table."""
     rejected = rate_ops.rejected_rate_lines(inputs.rate_files(spark, data_dir))
-    target = out_dir or workspace(spark, "quarantine", "tipo_cambio")
+    target = out_dir or run_dir(spark, data_dir, "quarantine", "tipo_cambio")
     rejected.write.mode("overwrite").parquet(target)
     return read_parquet(spark, target, REJECTED_SCHEMA)
 

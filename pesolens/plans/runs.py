@@ -13,7 +13,7 @@ from pesolens.operators import runs as RO
 from pesolens.operators.enrich import DEFAULT_AS_OF
 from pesolens.plans import load as L
 from pesolens.plans import staging as S
-from pesolens.session import workspace
+from pesolens.session import run_dir
 from pesolens.sources.targets import CatalogTarget, Target
 
 PHASE_SCHEMA = T.StructType([
@@ -77,7 +77,7 @@ def run_pipeline(
 
 def etl_end_to_end(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Run extract, transform and load as one job; one row per table each phase handled."""
-    records = run_pipeline(spark, data_dir, workspace(spark, "etl"), target)
+    records = run_pipeline(spark, data_dir, run_dir(spark, data_dir, "etl"), target)
     return spark.createDataFrame([r[:4] for r in records], PHASE_SCHEMA)
 
 
@@ -86,6 +86,6 @@ def run_summary(spark: SparkSession, data_dir: str, target: Target | None = None
 
     Covers the extract phase (sources and the rate series) and the load phase.
     """
-    records = run_pipeline(spark, data_dir, workspace(spark, "etl_summary"), target)
+    records = run_pipeline(spark, data_dir, run_dir(spark, data_dir, "etl_summary"), target)
     frame = spark.createDataFrame([r for r in records if r[0] in ("extraccion", "carga")], RECORD_SCHEMA)
     return RO.run_summary(frame)

@@ -22,7 +22,7 @@ from pesolens.operators import upsert as U
 from pesolens.operators.rates import normalize_rates as _normalize_rates
 from pesolens.plans import inputs
 from pesolens.plans.concurrency import DEFAULT_JOBS, run_all
-from pesolens.session import path_exists, workspace
+from pesolens.session import path_exists, run_dir
 from pesolens.sources import versioned
 from pesolens.sources.tables import read_parquet, read_table
 from pesolens.sources.text import nan_as_null, read_csv, timestamps_as_dates, write_csv
@@ -121,7 +121,7 @@ def records_frame(spark: SparkSession, records: list[RunRecord]) -> DataFrame:
 
 def extract_snapshot(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Copy every source table and the cleaned rate series to staging; one run row per source."""
-    staging_dir = staging_dir or workspace(spark, "staging")
+    staging_dir = staging_dir or run_dir(spark, data_dir, "staging")
     return records_frame(spark, snapshot_tables(spark, data_dir, staging_dir))
 
 
@@ -187,7 +187,7 @@ def transform_staged(
 
 def transform_datasets(spark: SparkSession, data_dir: str, as_of: dt.date | str = E.DEFAULT_AS_OF) -> DataFrame:
     """Stage the sources of ``data_dir``, then build and write the five fraud datasets from staging."""
-    root = workspace(spark, "transform")
+    root = run_dir(spark, data_dir, "transform")
     staging_dir = f"{root}/staging"
     records = snapshot_tables(spark, data_dir, staging_dir, ["transacciones", "clientes", "cuentas"])
     failed = [r.tabla for r in records if r.estatus != "ok"]
@@ -203,7 +203,7 @@ def alerts_partitioned_by_month(spark: SparkSession, data_dir: str, out_dir: str
     few tasks, and a hot month is split by adaptive execution instead of
     landing in one task.
     """
-    target = out_dir or workspace(spark, "alerts_by_month")
+    target = out_dir or run_dir(spark, data_dir, "alerts_by_month")
     alerts = E.fraud_alerts(inputs.enriched(spark, data_dir))
     alerts.hint("rebalance", "anio_mes").write.mode("overwrite").partitionBy("anio_mes").parquet(target)
     written = spark.read.schema(alerts.schema).parquet(target)
@@ -212,14 +212,14 @@ def alerts_partitioned_by_month(spark: SparkSession, data_dir: str, out_dir: str
 
 def csv_read_declared_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the payments as UTF-8 CSV and read them back with their declared types, losslessly."""
-    target = out_dir or workspace(spark, "exports", "pagos_csv")
+    target = out_dir or run_dir(spark, data_dir, "exports", "pagos_csv")
     write_csv(read_table(spark, data_dir, "pagos"), target)
     return read_csv(spark, target, schemas.PAGOS)
 
 
 def staging_csv_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a date-only CSV staging copy of the transactions and read it back with DATE columns."""
-    target = out_dir or workspace(spark, "exports", "transacciones_fechas_csv")
+    target = out_dir or run_dir(spark, data_dir, "exports", "transacciones_fechas_csv")
     write_csv(nan_as_null(read_table(spark, data_dir, "transacciones")), target, dates_only=True)
     return read_csv(spark, target, timestamps_as_dates(schemas.TRANSACCIONES))
 
@@ -241,7 +241,7 @@ def upsert_into(spark: SparkSession, batch: DataFrame, table_dir: str, version:
 
 def staging_upsert_transactions(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge all transactions into an empty staging table keyed by id: one current version per id."""
-    table_dir = table_dir or workspace(spark, "staging_upsert", f"run-{time.time_ns()}")
+    table_dir = table_dir or run_dir(spark, data_dir, "staging_upsert", f"run-{time.time_ns()}")
     return upsert_into(spark, read_table(spark, data_dir, "transacciones"), table_dir)
 
 

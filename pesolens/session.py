@@ -9,6 +9,7 @@ session with neither setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -73,6 +74,12 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Output folder of a job for one data folder: stable across reruns, separate per data folder."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return workspace(spark, "runs", digest, *parts)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None when it lives elsewhere."""
     if path.startswith("file:"):

@@ -16,8 +16,12 @@ def data_dir(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+def _alerts(spark, data_dir):
+    return fraud.E.fraud_alerts(inputs.enriched(spark, data_dir))
+
+
 @pytest.mark.parametrize("job", [fraud.fraud_by_category, fraud.fraud_by_channel, fraud.fraud_by_month,
-                                 fraud.fraud_alerts, fraud.top_fraud_merchants])
+                                 _alerts, fraud.top_fraud_merchants])
 def test_flag_filter_reaches_the_transaction_scan(spark, data_dir, job):
     plan = _plan(job(spark, data_dir))
     assert "PushedFilters: [IsNotNull(es_fraude_potencial), EqualTo(es_fraude_potencial,true)" in plan
