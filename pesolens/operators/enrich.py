@@ -9,8 +9,9 @@ Scale notes: the customer and account joins are shuffle joins when those
 tables are large; Spark's planner turns them into broadcast joins only when it
 has measured (AQE) or estimated the dimension below the broadcast threshold.
 A hot key (one customer or account holding a large share of all transactions)
-is split across tasks by AQE's skew-join handling, or explicitly with
-``hot_keys`` (see :func:`lookup`).  The rate series is bounded by the calendar.
+is salted over many reduce tasks when it is passed in ``hot_keys`` (see
+:func:`lookup`); AQE's skew-join splitting remains as a backstop.  The rate
+series is bounded by the calendar.
 """
 
 from __future__ import annotations
