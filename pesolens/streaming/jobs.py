@@ -117,6 +117,15 @@ def updated_aggregate(agg: DataFrame, table_dir: str, checkpoint: str, key: str)
     run_available(writer, checkpoint)
 
 
+def final_aggregate(agg: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append each window of a watermarked aggregation once, when the watermark passes its end.
+
+    For consumers that want only final windows; windows still open when the
+    input ends stay in the state until later input moves the watermark.
+    """
+    run_available(agg.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+
+
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     df = versioned.latest(spark, table_dir, schema)
     return df if df is not None else spark.createDataFrame([], schema)
