@@ -83,20 +83,36 @@ def lookup(
     exact copies share a salt, and adaptive skew-join splitting covers floods
     of copies.
     """
-    clash = (set(dim.columns) - {key}) & set(fact.columns)
+    clash = (set(dim.columns) - {key, SALT}) & set(fact.columns)
     if clash:
         raise ValueError(f"dimension columns already present in the fact table: {sorted(clash)}")
     if not hot_keys:
-        return fact.join(dim, key, "left")
-    hot = F.col(key).isin(list(hot_keys))
-    buckets = F.lit(int(salt_buckets))
-    fact_salt = F.when(hot, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), buckets)).otherwise(F.lit(0))
-    dim_salts = F.when(hot, F.sequence(F.lit(0), F.lit(int(salt_buckets) - 1))).otherwise(F.array(F.lit(0)))
-    salted_fact = fact.withColumn(SALT, fact_salt.cast("int"))
-    salted_dim = dim.withColumn(SALT, F.explode(dim_salts))
+        return fact.join(dim.drop(SALT) if SALT in dim.columns else dim, key, "left")
+    salted_dim = dim if SALT in dim.columns else salt_dimension(dim, key, hot_keys, salt_buckets)
+    salted_fact = salt_fact(fact, key, hot_keys, salt_by, salt_buckets)
     return salted_fact.join(salted_dim, [key, SALT], "left").drop(SALT)
 
 
+def salt_fact(fact: DataFrame, key: str, hot_keys: Sequence, salt_by: Sequence[str] = ("id_transaccion",),
+              salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """Add the salt column: a hash of ``salt_by`` in [0, salt_buckets) for hot keys, 0 otherwise."""
+    hot = F.col(key).isin(list(hot_keys))
+    salt = F.when(hot, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(int(salt_buckets))))
+    return fact.withColumn(SALT, salt.otherwise(F.lit(0)).cast("int"))
+
+
+def salt_dimension(dim: DataFrame, key: str, hot_keys: Sequence,
+                   salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """Add the salt column: hot keys' rows once per salt, every other row once with salt 0.
+
+    A dimension salted once can be kept (for example partitioned by key and salt)
+    and joined by :func:`lookup` with the same ``hot_keys`` many times.
+    """
+    hot = F.col(key).isin(list(hot_keys))
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(int(salt_buckets) - 1))).otherwise(F.array(F.lit(0)))
+    return dim.withColumn(SALT, F.explode(salts))
+
+
 def prepare_transactions(tx: DataFrame) -> DataFrame:
     """Transaction columns plus calendar parts and risk band; NaN amounts become NULL."""
     parts = calendar_parts(F.col("fecha"))

@@ -30,8 +30,8 @@ from pesolens.streaming.runner import job_dir, run_available, transaction_stream
 LATENESS = "30 days"
 
 
-def static_side(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """A static join side hash-partitioned and sorted by ``key`` and kept by the executors.
+def static_side(df: DataFrame, keys: str | list[str], partitions: int | None = None) -> DataFrame:
+    """A static join side hash-partitioned and sorted by ``keys`` and kept by the executors.
 
     A stream-static join re-plans the static side for every micro-batch; kept this
     way, each batch shuffles only its own rows to the matching partitions and joins
@@ -40,21 +40,36 @@ def static_side(df: DataFrame, key: str, partitions: int | None = None) -> DataF
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
+    cols = [keys] if isinstance(keys, str) else list(keys)
+    return df.repartition(n, *cols).sortWithinPartitions(*cols).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 class StaticDimensions:
-    """Customer and account sides prepared for stream-static joins, released when the stream stops."""
+    """Customer and account sides prepared for stream-static joins, released when the stream stops.
+
+    With known hot customers or accounts (for example found in the historical
+    table), their dimension rows are salted once here and every micro-batch
+    salts its own rows to match, so a hot key is spread over many tasks.
+    """
 
     def __init__(self, clientes: DataFrame, cuentas: DataFrame, rates: DataFrame,
-                 as_of: dt.date | str = E.DEFAULT_AS_OF):
-        self.customers = static_side(E.customer_dimension(clientes, as_of), "id_cliente")
-        self.accounts = static_side(E.account_dimension(cuentas), "num_cuenta")
+                 as_of: dt.date | str = E.DEFAULT_AS_OF, hot_customers: list | None = None,
+                 hot_accounts: list | None = None):
+        self.hot_customers, self.hot_accounts = hot_customers or None, hot_accounts or None
+        self.customers = self._side(E.customer_dimension(clientes, as_of), "id_cliente", self.hot_customers)
+        self.accounts = self._side(E.account_dimension(cuentas), "num_cuenta", self.hot_accounts)
         self.day_rates = rates_by_day(rates)
 
+    @staticmethod
+    def _side(dim: DataFrame, key: str, hot: list | None) -> DataFrame:
+        if hot:
+            return static_side(E.salt_dimension(dim, key, hot), [key, E.SALT])
+        return static_side(dim, key)
+
     def enrich(self, stream: DataFrame) -> DataFrame:
         """Stream-static enrichment: the same columns as the batch enrichment."""
-        return E.enrich_with_dimensions(stream, self.customers, self.accounts, self.day_rates)
+        return E.enrich_with_dimensions(stream, self.customers, self.accounts, self.day_rates,
+                                        self.hot_customers, self.hot_accounts)
 
     def release(self) -> None:
         self.customers.unpersist()
@@ -203,8 +218,13 @@ def _stream_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return transaction_stream(spark, table_path(data_dir, "transacciones"))
 
 
-def _statics(spark: SparkSession, data_dir: str):
-    return inputs.customers(spark, data_dir), inputs.accounts(spark, data_dir), inputs.rates(spark, data_dir)
+def _dimensions(spark: SparkSession, data_dir: str) -> StaticDimensions:
+    """Static sides for a stream over the transactions of ``data_dir``, salted for its hot keys."""
+    return StaticDimensions(
+        inputs.customers(spark, data_dir), inputs.accounts(spark, data_dir), inputs.rates(spark, data_dir),
+        hot_customers=inputs.hot_keys(spark, data_dir, "id_cliente"),
+        hot_accounts=inputs.hot_keys(spark, data_dir, "num_cuenta"),
+    )
 
 
 def stream_staging_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +237,10 @@ def stream_staging_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched fraud alerts appended to a sink as transactions stream in."""
     base = job_dir(spark, "fraud_alerts", data_dir)
-    clientes, cuentas, rates = _statics(spark, data_dir)
-    alerts_stream(_stream_of(spark, data_dir), clientes, cuentas, rates, f"{base}/table", f"{base}/checkpoint")
+    with _dimensions(spark, data_dir) as dims:
+        alerts = E.fraud_alerts(dims.enrich(_stream_of(spark, data_dir)))
+        run_available(alerts.writeStream.format("parquet").option("path", f"{base}/table").outputMode("append"),
+                      f"{base}/checkpoint")
     schema = E.fraud_alerts(inputs.enriched(spark, data_dir)).schema
     return spark.read.schema(schema).parquet(f"{base}/table")
 
@@ -226,7 +248,7 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly flagged counts and totals kept up to date as transactions stream in."""
     base = job_dir(spark, "fraud_by_month", data_dir)
-    with StaticDimensions(*_statics(spark, data_dir)) as dims:
+    with _dimensions(spark, data_dir) as dims:
         agg = monthly_fraud_aggregate(dims.enrich(_stream_of(spark, data_dir)))
         complete_aggregate(agg, f"{base}/table", f"{base}/checkpoint")
     return read_latest(spark, f"{base}/table", agg.schema)
@@ -235,7 +257,7 @@ def stream_fraud_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-channel flagged counts, totals and shares kept up to date as transactions stream in."""
     base = job_dir(spark, "fraud_by_channel", data_dir)
-    with StaticDimensions(*_statics(spark, data_dir)) as dims:
+    with _dimensions(spark, data_dir) as dims:
         agg = channel_fraud_aggregate(dims.enrich(_stream_of(spark, data_dir)))
         complete_aggregate(agg, f"{base}/table", f"{base}/checkpoint", finish=finish_channel_shares)
     schema = T.StructType([agg.schema["canal"], agg.schema["total_fraudes"], agg.schema["monto_total"],
@@ -246,7 +268,7 @@ def stream_fraud_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline fraud figures kept up to date as transactions stream in."""
     base = job_dir(spark, "fraud_summary", data_dir)
-    with StaticDimensions(*_statics(spark, data_dir)) as dims:
+    with _dimensions(spark, data_dir) as dims:
         agg = R.fraud_summary(dims.enrich(_stream_of(spark, data_dir)))
         complete_aggregate(agg, f"{base}/table", f"{base}/checkpoint")
     return read_latest(spark, f"{base}/table", agg.schema)
