@@ -21,25 +21,47 @@ DEFAULT_MIN_ROWS = 20_000_000
 DEFAULT_SAMPLE_ROWS = 100_000
 
 
-def frequent_keys(
+def frequent_keys_of(
     df: DataFrame,
-    key: str,
+    keys: list[str],
     min_share: float = 0.01,
     min_rows: int = DEFAULT_MIN_ROWS,
     sample_rows: int = DEFAULT_SAMPLE_ROWS,
     limit: int = 100,
     seed: int = 29,
-) -> list:
-    """Non-null values of ``key`` estimated to hold at least ``min_share`` of the rows of ``df``.
+) -> dict[str, list]:
+    """For each column in ``keys``, its non-null values estimated to hold at least ``min_share`` of the rows.
 
-    At most ``limit`` keys are returned (no more than 1 / min_share can qualify).
-    Returns [] for tables smaller than ``min_rows``.
+    One row count and one sample serve all columns.  At most ``limit`` values per
+    column are returned (no more than 1 / min_share can qualify); tables smaller
+    than ``min_rows`` get no hot values at all.
     """
     total = df.count()
     if total == 0 or total < min_rows:
-        return []
+        return {k: [] for k in keys}
     fraction = min(1.0, sample_rows / total)
     threshold = max(1, int(min_share * total * fraction))
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(False, fraction, seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= threshold)
-    return [r[0] for r in counts.orderBy(F.desc("n")).limit(limit).collect()]
+    sample = df.select(*keys).sample(False, fraction, seed)
+    stacked = sample.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("columna"), F.col(k).cast("string").alias("valor")) for k in keys
+    ])).alias("kv")).select("kv.columna", "kv.valor").where(F.col("valor").isNotNull())
+    counts = stacked.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= threshold)
+    found: dict[str, list] = {k: [] for k in keys}
+    for r in counts.orderBy(F.desc("n")).limit(limit * len(keys)).collect():
+        if len(found[r.columna]) < limit:
+            found[r.columna].append(r.valor)
+    types = dict(df.dtypes)
+    return {k: [_typed(v, types[k]) for v in vals] for k, vals in found.items()}
+
+
+def frequent_keys(df: DataFrame, key: str, **options) -> list:
+    """Non-null values of ``key`` estimated to hold at least ``min_share`` of the rows of ``df``."""
+    return frequent_keys_of(df, [key], **options)[key]
+
+
+def _typed(value: str, dtype: str):
+    if dtype in ("bigint", "int", "smallint", "tinyint"):
+        return int(value)
+    if dtype in ("double", "float"):
+        return float(value)
+    return value

@@ -147,10 +147,10 @@ def build_datasets(
     twice (alerts, summary) instead of five times.
     """
     tx = staged["transacciones"]
+    hot = inputs.detect_hot_keys(spark, tx)
     enriched = E.enrich_transactions(
         tx, staged["clientes"], staged["cuentas"], staged["tipo_cambio"], as_of,
-        hot_customers=inputs.detect_hot_keys(spark, tx, "id_cliente"),
-        hot_accounts=inputs.detect_hot_keys(spark, tx, "num_cuenta"),
+        hot_customers=hot["id_cliente"], hot_accounts=hot["num_cuenta"],
     )
     results = []
     alerts_path = f"{out_dir}/alertas_fraude"

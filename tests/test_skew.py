@@ -42,3 +42,17 @@ def test_salted_quality_checks_match_reference(spark, data_root, forced_detectio
     data_dir = os.path.join(data_root, "odd")
     sql = getattr(quality, name.upper() + "_SQL")
     assert_same(getattr(quality, name)(spark, data_dir), duckdb_frame(data_dir, sql))
+
+
+def test_dataset_build_with_forced_detection_matches_reference(spark, data_root, forced_detection, scratch_dir):
+    from pesolens.plans import staging
+
+    data_dir = os.path.join(data_root, "odd")
+    staged = {
+        "transacciones": inputs.transactions(spark, data_dir), "clientes": inputs.customers(spark, data_dir),
+        "cuentas": inputs.accounts(spark, data_dir), "tipo_cambio": inputs.rates(spark, data_dir),
+    }
+    written = dict(staging.build_datasets(spark, staged, scratch_dir))
+    summary = spark.read.parquet(f"{scratch_dir}/resumen_general")
+    assert_same(summary, duckdb_frame(data_dir, fraud.FRAUD_SUMMARY_SQL))
+    assert written["alertas_fraude"] == duckdb_frame(data_dir, fraud.FRAUD_ALERTS_SQL).shape[0]
