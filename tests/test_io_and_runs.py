@@ -111,3 +111,33 @@ def test_original_spelling_and_projection_helpers(spark):
     assert with_original_spelling(df).columns == ["año", "año_mes", "n"]
     assert rename_by_position(df, ["a", "b", "c"]).columns == ["a", "b", "c"]
     assert tag_source(df, "x").first().fuente == "x"
+
+
+def test_publish_twice_never_doubles_and_verifies(spark, data_root):
+    from pesolens.plans import load
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    first = {r.tabla: (r.filas, r.estatus, r.filas_en_destino) for r in load.publish_datasets(spark, data_dir).collect()}
+    second = {r.tabla: (r.filas, r.estatus, r.filas_en_destino) for r in load.publish_datasets(spark, data_dir).collect()}
+    assert first == second
+    assert set(first) == set(schemas.DATASET_TABLES.values())
+    assert all(e == "ok" and sent == landed for sent, e, landed in first.values())
+    checks = load.verify_row_counts(spark, data_dir).collect()
+    assert len(checks) == 5 and all(r.coincide for r in checks)
+
+
+def test_failed_load_is_recorded_and_the_rest_load(spark, scratch_dir):
+    from pesolens.plans import load
+
+    class Broken(CatalogTarget):
+        def replace(self, df, table):
+            if table == "etl_roto":
+                raise RuntimeError("made-up failure for the test")
+            super().replace(df, table)
+
+    df = spark.createDataFrame([(1,)], "x int")
+    records = load.publish(spark, {"roto": df, "bueno": df}, Broken(f"{scratch_dir}/pub"),
+                           table_names={"roto": "etl_roto", "bueno": "etl_bueno"})
+    got = {r.tabla: (r.estatus, r.filas, r.filas_en_destino) for r in records}
+    assert got == {"etl_roto": ("error", 0, None), "etl_bueno": ("ok", 1, 1)}
+    assert [r.tabla for r in load.verify_frame(spark, records).collect()] == ["etl_bueno"]
