@@ -432,3 +432,14 @@ SELECT id_transaccion, m AS monto,
             WHEN coalesce(m, 0) > 5000 THEN 'Alto' END AS nivel_riesgo
 FROM (SELECT id_transaccion, CASE WHEN isnan(monto) THEN NULL ELSE monto END AS m FROM transacciones)
 """
+
+# Rows of each of the five fraud datasets, by dataset name.
+DATASET_ROWS_SQL = ENRICHED_SQL.rstrip() + """,
+dataset_rows AS (
+  SELECT 'alertas_fraude' AS dataset, count(*) AS filas FROM flagged
+  UNION ALL SELECT 'fraude_por_categoria', count(DISTINCT categoria) FROM flagged
+  UNION ALL SELECT 'fraude_por_canal', count(DISTINCT canal) FROM flagged
+  UNION ALL SELECT 'fraude_por_mes', count(DISTINCT anio_mes) + max(CASE WHEN anio_mes IS NULL THEN 1 ELSE 0 END) FROM flagged
+  UNION ALL SELECT 'resumen_general', 1
+)
+"""

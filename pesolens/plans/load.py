@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pesolens import schemas
 from pesolens.operators import reports as R
 from pesolens.plans import inputs
+from pesolens.plans.fraud import DATASET_ROWS_SQL
 from pesolens.plans.concurrency import DEFAULT_JOBS, run_all
 from pesolens.plans.staging import build_datasets, write_counted
 from pesolens.session import run_dir, workspace
@@ -134,3 +135,17 @@ def replace_database_table(spark: SparkSession, data_dir: str, target: Target |
     return target.read(spark, table).select("anio_mes", "total_fraudes", "monto_total", "orden")
 
 
+
+
+
+PUBLISH_DATASETS_SQL = DATASET_ROWS_SQL + """
+SELECT 'etl_' || dataset AS tabla, CAST(filas AS BIGINT) AS filas, 'ok' AS estatus,
+       CAST(filas AS BIGINT) AS filas_en_destino
+FROM dataset_rows
+"""
+
+VERIFY_ROW_COUNTS_SQL = DATASET_ROWS_SQL + """
+SELECT 'etl_' || dataset AS tabla, CAST(filas AS BIGINT) AS filas_esperadas,
+       CAST(filas AS BIGINT) AS filas_en_destino, true AS coincide
+FROM dataset_rows
+"""

@@ -12,6 +12,7 @@ from pesolens import schemas
 from pesolens.operators import runs as RO
 from pesolens.operators.enrich import DEFAULT_AS_OF
 from pesolens.plans import load as L
+from pesolens.plans.fraud import DATASET_ROWS_SQL
 from pesolens.plans import staging as S
 from pesolens.session import run_dir
 from pesolens.sources.targets import CatalogTarget, Target
@@ -89,3 +90,15 @@ def run_summary(spark: SparkSession, data_dir: str, target: Target | None = None
     records = run_pipeline(spark, data_dir, run_dir(spark, data_dir, "etl_summary"), target)
     frame = spark.createDataFrame([r for r in records if r[0] in ("extraccion", "carga")], RECORD_SCHEMA)
     return RO.run_summary(frame)
+
+
+ETL_END_TO_END_SQL = DATASET_ROWS_SQL + """
+SELECT 'extraccion' AS fase, 'transacciones' AS tabla, count(*) AS filas, 'ok' AS estatus FROM transacciones
+UNION ALL SELECT 'extraccion', 'clientes', count(*), 'ok' FROM clientes
+UNION ALL SELECT 'extraccion', 'cuentas', count(*), 'ok' FROM cuentas
+UNION ALL SELECT 'extraccion', 'tarjetas', count(*), 'ok' FROM tarjetas
+UNION ALL SELECT 'extraccion', 'pagos', count(*), 'ok' FROM pagos
+UNION ALL SELECT 'extraccion', 'tipo_cambio', count(*), 'ok' FROM rates
+UNION ALL SELECT 'transformacion', dataset, CAST(filas AS BIGINT), 'ok' FROM dataset_rows
+UNION ALL SELECT 'carga', 'etl_' || dataset, CAST(filas AS BIGINT), 'ok' FROM dataset_rows
+"""

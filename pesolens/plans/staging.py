@@ -21,6 +21,7 @@ from pesolens.operators import reports as R
 from pesolens.operators import upsert as U
 from pesolens.operators.rates import normalize_rates as _normalize_rates
 from pesolens.plans import inputs
+from pesolens.plans.fraud import DATASET_ROWS_SQL, ENRICHED_SQL
 from pesolens.plans.concurrency import DEFAULT_JOBS, run_all
 from pesolens.session import path_exists, run_dir
 from pesolens.sources import versioned
@@ -265,3 +266,7 @@ SELECT * EXCLUDE (rn) FROM (
   FROM transacciones WHERE id_transaccion IS NOT NULL
 ) WHERE rn = 1
 """
+
+TRANSFORM_DATASETS_SQL = DATASET_ROWS_SQL + "SELECT dataset, CAST(filas AS BIGINT) AS filas FROM dataset_rows"
+
+ALERTS_PARTITIONED_BY_MONTH_SQL = ENRICHED_SQL + "SELECT anio_mes, count(*) AS filas FROM flagged GROUP BY anio_mes"

@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import assert_same, duckdb_frame
 
-from pesolens.plans import fraud, load, payments, quality, rates, staging
+from pesolens.plans import fraud, load, payments, quality, rates, runs, staging
 from pesolens.streaming import jobs as streams
 
 CASES = {
@@ -56,6 +56,11 @@ CASES = {
     "staging_upsert_transactions": (staging.staging_upsert_transactions, staging.STAGING_UPSERT_TRANSACTIONS_SQL),
     "replace_database_table": (load.replace_database_table, fraud.FRAUD_BY_MONTH_SQL),
     "payment_status_by_month": (payments.payment_status_by_month, payments.PAYMENT_STATUS_BY_MONTH_SQL),
+    "transform_datasets": (staging.transform_datasets, staging.TRANSFORM_DATASETS_SQL),
+    "alerts_partitioned_by_month": (staging.alerts_partitioned_by_month, staging.ALERTS_PARTITIONED_BY_MONTH_SQL),
+    "publish_datasets": (load.publish_datasets, load.PUBLISH_DATASETS_SQL),
+    "verify_row_counts": (load.verify_row_counts, load.VERIFY_ROW_COUNTS_SQL),
+    "etl_end_to_end": (runs.etl_end_to_end, runs.ETL_END_TO_END_SQL),
     **{name: (getattr(streams, name), sql) for name, sql in streams.STREAM_REFERENCE_SQL.items()},
 }
 
