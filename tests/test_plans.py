@@ -52,3 +52,9 @@ def test_quality_checks_have_no_cartesian_products(spark, data_dir):
     for job in (quality.orphan_transactions, quality.account_owner_mismatch, quality.repeated_transactions):
         plan = _plan(job(spark, data_dir))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_as_of_conversion_is_an_equi_join(spark, data_dir):
+    plan = _plan(fraud.transactions_usd_asof(spark, data_dir))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "HashJoin" in plan or "SortMergeJoin" in plan
