@@ -10,7 +10,6 @@ session with neither setting gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -80,28 +79,9 @@ def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return workspace(spark, "runs", digest, *parts)
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None when it lives elsewhere."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def make_dirs(path: str) -> None:
-    """Create a local folder when ``path`` is local; remote stores create folders on write."""
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(lp, exist_ok=True)

@@ -109,3 +109,14 @@ def test_top_merchants_and_pivot(spark):
     assert [(r.comercio, r.total_fraudes, r.posicion) for r in top] == [("M", 7, 1)]
     pivot = {r.anio_mes: (r.app, r.web, r.atm, r.total) for r in R.fraud_month_channel_pivot(enriched).collect()}
     assert pivot["2022-01"] == (2, 1, 1, 4) and pivot[None] == (0, 0, 0, 1)
+
+
+def test_explicit_report_sorts(spark):
+    enriched = _enriched(spark)
+    by_count = [r.categoria for r in R.sort_by_count(R.fraud_by_category(enriched), "categoria").collect()]
+    assert by_count == ["super", "viajes", "ocio"]
+    months = [r.anio_mes for r in R.sort_by_month(R.fraud_by_month(enriched)).collect()]
+    assert months == ["2022-01", "2022-02", None]
+    from pesolens.operators.projection import project_columns
+
+    assert project_columns(enriched, ["canal", "monto"]).columns == ["canal", "monto"]
