@@ -1,10 +1,10 @@
 """Data-quality checks: incomplete rows, orphan and duplicate keys, repeats, rule failures, anomalies.
 
 Existence checks join the fact table to the *distinct* keys of a dimension, so
-a repeated dimension key never repeats a fact row.  Duplicate detection is a
-grouped aggregation with partial aggregation; distinct versions are counted
-with a distinct aggregation over whole rows, which Spark spreads by (key, row),
-so one key with very many copies does not land in a single task.
+a repeated dimension key never repeats a fact row.  Duplicate detection first
+groups whole rows (collapsing copies inside each task, spreading one key's
+versions by row) and then groups the versions by key, so one key with very
+many copies does not land in a single task.
 """
 
 from __future__ import annotations
@@ -48,12 +48,21 @@ def orphan_transactions(tx: DataFrame, clientes: DataFrame, cuentas: DataFrame,
     )
 
 
+def row_versions(df: DataFrame, key: str) -> DataFrame:
+    """One row per distinct row of ``df`` with a non-null ``key``, with its number of copies (``_copias``).
+
+    Grouping by the whole row collapses copies inside each task before the
+    shuffle, and the shuffle spreads one key's versions by row, so a key with
+    very many copies never lands whole in one task.  NaN equals NaN here.
+    """
+    return df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copias"))
+
+
 def key_duplicates(df: DataFrame, key: str, table: str) -> DataFrame:
     """Keys stored on more than one row: rows per key and distinct row versions per key."""
-    whole_row = F.struct(*[F.col(c) for c in df.columns])
-    out = df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("filas"),
-        F.count_distinct(whole_row).alias("versiones"),
+    out = row_versions(df, key).groupBy(key).agg(
+        F.sum("_copias").alias("filas"),
+        F.count(F.lit(1)).alias("versiones"),
     )
     return out.where(F.col("filas") > 1).select(
         F.lit(table).alias("tabla"), F.col(key).cast("bigint").alias("clave"), "filas", "versiones"
@@ -69,10 +78,9 @@ def dimension_key_duplicates(clientes: DataFrame, cuentas: DataFrame) -> DataFra
 
 def repeated_transactions(tx: DataFrame) -> DataFrame:
     """Transaction ids delivered more than once: rows, distinct versions, first and last posting time."""
-    whole_row = F.struct(*[F.col(c) for c in tx.columns])
-    out = tx.where(F.col("id_transaccion").isNotNull()).groupBy("id_transaccion").agg(
-        F.count(F.lit(1)).alias("filas"),
-        F.count_distinct(whole_row).alias("versiones"),
+    out = row_versions(tx, "id_transaccion").groupBy("id_transaccion").agg(
+        F.sum("_copias").alias("filas"),
+        F.count(F.lit(1)).alias("versiones"),
         F.min("fecha_registro").alias("primer_registro"),
         F.max("fecha_registro").alias("ultimo_registro"),
     )
