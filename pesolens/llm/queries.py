@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pesolens.llm import credentials, decontamination, katz, language, mixing, token_blocks
+from pesolens.llm import (
+    captures,
+    credentials,
+    decontamination,
+    katz,
+    language,
+    mixing,
+    quality,
+    token_blocks,
+    topk,
+)
 from pesolens.llm.storage import new_folder
 from pesolens.sources.tables import table_path
 
@@ -92,3 +102,39 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, read them back, and give each capture's payload and type."""
+    path = new_folder(spark, "archives")
+    captures.write_archive(_table(spark, data_dir, "pages"), path)
+    found = captures.assemble(captures.read_archive(spark, path))
+
+    def page(record_id):
+        return F.regexp_extract(record_id, r":(-?\d+)>$", 1).cast("long")
+
+    return found.select(
+        page(F.col("capture_id")).alias("page_id"),
+        F.col("response.length").alias("payload_bytes"),
+        F.col("response.digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        page(F.col("response.refers_to")).alias("refers_to"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all vectors."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return topk.search(vectors.filter(F.col("vec_id") % 50 == 0), vectors)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality and toxicity of every document; ``keep`` tells good documents that are not toxic."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    good = quality.rate_documents(docs, labels)
+    toxic = quality.rate_documents(docs, labels, label_col="toxic")
+    toxic = toxic.select("doc_id", F.col("posterior").alias("toxicity"))
+    keep = (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5)
+    return (
+        good.withColumnRenamed("posterior", "quality").join(toxic, "doc_id").withColumn("keep", keep)
+    )
