@@ -171,8 +171,9 @@ def is_contaminated(min_percent: int = 5) -> F.Column:
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """Documents without those that :func:`is_contaminated` tells out; all columns are kept."""
     found = find_contamination(docs, benchmark, id_col, **options)
-    bad = found.filter(is_contaminated()).select(F.col(id_col).alias("_bad")).distinct()
-    return docs.join(bad, docs[id_col] == bad["_bad"], "left_anti")
+    bad = found.filter(is_contaminated()).select(F.col(id_col).alias("id")).distinct()
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
+    return rows.join(bad, "id", "left_anti").select("row.*")
 
 
 def remove_spans(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,6 +193,7 @@ def remove_spans(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text
             out.append(text)
         return texts.__class__(out, dtype=object)
 
-    hits = found.filter("n_hit > 0").select(F.col(id_col).alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(hits, docs[id_col] == hits["_id"], "left")
-    return joined.withColumn(text_col, cut(text_col, "_spans")).drop("_id", "_spans")
+    hits = found.filter("n_hit > 0").select(F.col(id_col).alias("id"), "spans")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
+    joined = rows.join(hits, "id", "left").withColumn("clean", cut(f"row.{text_col}", "spans"))
+    return joined.select(*[F.col("clean" if c == text_col else f"row.{c}").alias(c) for c in docs.columns])

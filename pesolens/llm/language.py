@@ -143,11 +143,11 @@ def fit(labelled: DataFrame, text_col: str, label_col: str, sample_rows: int = S
 
 
 def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (the calibrated probability of that language) to all rows."""
-    names, shared = docs.columns, docs.sparkSession.sparkContext.broadcast(model)
-    for name in ("lang_pred", "score"):
-        if name in names:
-            raise ValueError(f"the input already has a column {name}")
+    """Add ``lang_pred`` and ``score`` (the calibrated probability of that language) to all rows.
+
+    Columns that already have these names are replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def guess(texts):
@@ -169,4 +169,12 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
             out.append(pd.DataFrame({"lang_pred": picked, "score": np.clip(score, 0, 1)}))
         return pd.concat(out) if out else pd.DataFrame({"lang_pred": [], "score": []})
 
-    return docs.withColumn("_guess", guess(text_col)).select(*[docs[c] for c in names], "_guess.*")
+    rows = docs.select(F.struct("*").alias("row"), guess(text_col).alias("guess"))
+    return rows.select(*[f"row.{c}" for c in docs.columns if c not in ("lang_pred", "score")], "guess.*")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", least_score: float = 0.3) -> DataFrame:
+    """Documents whose language is told with at least ``least_score``; all columns are kept."""
+    rows = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    found = predict(rows, model).filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
+    return found.select("row.*")

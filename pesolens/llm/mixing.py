@@ -177,5 +177,6 @@ def take_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") ->
     Rows with equal ids are taken equally often.
     """
     times = mixed.groupBy(F.col(id_col).alias("_id")).agg(F.max("starts").alias("_times")).filter("_times > 0")
-    joined = docs.join(times, docs[id_col].eqNullSafe(times["_id"]))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).drop("_id", "_times", "_copy")
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    taken = rows.join(times, F.col("id").eqNullSafe(F.col("_id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "_times"))).select("row.*")

@@ -15,6 +15,7 @@ from pesolens.llm import (
     language,
     mixing,
     quality,
+    shingle_join,
     token_blocks,
     topk,
 )
@@ -138,3 +139,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         good.withColumnRenamed("posterior", "quality").join(toxic, "doc_id").withColumn("keep", keep)
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return shingle_join.link_documents(_table(spark, data_dir, "documents"), words=4, percent=85)
