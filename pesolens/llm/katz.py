@@ -49,7 +49,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """How often each token occurs in the column ``text``: ``word`` (a hash), ``count``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 32 << 20):
+        for batch in slices(batches, "text", 8 << 20):
             words, counts = np.unique(_tokens(batch.column(0))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "count"])
 
@@ -126,7 +126,7 @@ def pair_counts(texts: DataFrame, known: Vocabulary) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 32 << 20):
+        for batch in slices(batches, "text", 8 << 20):
             hashes, rows = _tokens(batch.column(0))
             pairs, counts = np.unique(shared.value.pairs(shared.value.ids(hashes), rows), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])

@@ -156,7 +156,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
         known = shared.value
         column = pa.array(texts, pa.string(), from_pandas=True)
         out = []
-        for part in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text", 4 << 20):
+        for part in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text"):
             letters = np.array([any(map(str.isalpha, t or "")) for t in part.column(0).to_pylist()], bool)
             if known.languages:
                 scores, _ = known.scores(part.column(0))
