@@ -139,46 +139,66 @@ class PointTree:
         return near[good], bounds[good]
 
 
-def _block_pairs(ids, sizes, groups, points, percent: int, every: bool) -> Iterator[tuple[np.ndarray, ...]]:
-    """Candidate pairs of one block: a document, a partner, and how close they may be."""
-    tree = PointTree(points, sizes, percent)
-    for i in range(len(ids)):
-        near, bounds = tree.search(i)
-        other = groups[near] != groups[i]
-        near, bounds = near[other], bounds[other]
-        if not len(near):
-            continue
-        closeness = bounds / (sizes[i] + sizes[near])
-        if every:
-            pick = np.flatnonzero(ids[near] < ids[i])
-        else:
-            pick = np.unique([closeness.argmax(), ids[near].argmin()])
-        yield np.full(len(pick), ids[i]), ids[near[pick]], closeness[pick]
-
-
-def candidate_pairs(blocks: DataFrame, percent: int, every: bool) -> DataFrame:
+def _small_blocks(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs within blocks of at most one page, some thousands at a time."""
+    for length in np.unique(lengths):
+        first, second = np.triu_indices(length, 1)
+        step = max(1, 50_000 // len(first))
+        own = starts[lengths == length]
+        for at in range(0, len(own), step):
+            base = own[at : at + step, None]
+            yield (base + first).ravel(), (base + second).ravel()
+
+
+def _near_pairs(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions of unconnected documents of a block that may be similar, and bounds of their overlaps."""
+    keys, sizes, groups = (table[c].to_numpy() for c in ("shingle", "size", "component"))
+    points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
+    edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    starts, lengths = edges[:-1], np.diff(edges)
+    small = (lengths > 1) & (lengths <= PAGE)
+    for i, j in _small_blocks(starts[small], lengths[small]):
+        low, high = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
+        fits = np.flatnonzero((groups[i] != groups[j]) & (100 * low >= percent * high))
+        i, j = i[fits], j[fits]
+        bounds = np.minimum(points[i], points[j]).sum(axis=1)
+        good = bounds >= needed_overlap(sizes[i] + sizes[j], percent)
+        yield i[good], j[good], bounds[good]
+    for start, length in zip(starts[lengths > PAGE], lengths[lengths > PAGE], strict=True):
+        own = slice(start, start + length)
+        tree = PointTree(points[own], sizes[own], percent)
+        for i in range(length):
+            near, bounds = tree.search(i)
+            other = (near < i) & (groups[own][near] != groups[start + i])
+            yield np.full(other.sum(), start + i), start + near[other], bounds[other]
+
+
+def candidate_pairs(blocks: DataFrame, percent: int, pick: str) -> DataFrame:
     """Pairs ``a, b`` of unconnected documents in a common block that may be similar.
 
-    ``blocks`` has ``shingle, id, size, point, component``.  Unless ``every`` is set, each document
-    gets its closest partner and its partner with the smallest id only.
+    ``blocks`` has ``shingle, id, size, point, component``.  With ``pick`` ``first`` or ``closest``
+    each document gets one partner: that with the smallest id or with the closest point.  With
+    ``every`` it gets all of them.
     """
-    kind = pa.schema([("id", pa.int64()), ("partner", pa.int64()), ("closeness", pa.float64())])
+    kind = pa.schema([("id", pa.int64()), ("partner", pa.int64()), ("distance", pa.float64())])
+
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        ids, sizes = table["id"].to_numpy(), table["size"].to_numpy()
+        found = [(ids[i], ids[j], -bounds / (sizes[i] + sizes[j])) for i, j, bounds in _near_pairs(table, percent)]
+        left, right, distance = (np.concatenate(c) for c in zip(*found, strict=True)) if found else np.zeros((3, 0))
+        if pick != "every":
+            left, right = np.concatenate([left, right]), np.concatenate([right, left])
+            distance = np.tile(distance, 2) if pick == "closest" else right.astype(float)
+            # One partner for each document here; the best of all blocks is found by grouping.
+            order = np.lexsort((right, distance, left))
+            best = order[np.diff(left[order], prepend=left[order][:1] - 1) != 0]
+            left, right, distance = left[best], right[best], distance[best]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t.type) for c, t in zip((left.astype(np.int64), right.astype(np.int64), distance), kind, strict=True)],
+            schema=kind,
+        )
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(table: pa.Table) -> pa.RecordBatch:
-            keys, ids, sizes, groups = (table[c].to_numpy() for c in ("shingle", "id", "size", "component"))
-            joined = b"".join(table["point"].to_pylist())
-            points = np.frombuffer(joined, "<u4").reshape(-1, GROUPS).astype(np.int32)
-            edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-            found = []
-            for a, b in zip(edges[:-1], edges[1:], strict=True):
-                if b - a > 1:
-                    found += _block_pairs(ids[a:b], sizes[a:b], groups[a:b], points[a:b], percent, every)
-            columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [[], [], []]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t.type) for c, t in zip(columns, kind, strict=True)], schema=kind
-            )
-
         kept: list[pa.RecordBatch] = []
         for batch in batches:
             keys = batch.column(0).to_numpy()
@@ -198,13 +218,10 @@ def candidate_pairs(blocks: DataFrame, percent: int, every: bool) -> DataFrame:
         blocks.select("shingle", "id", "size", "component", "point")
         .repartition("shingle")
         .sortWithinPartitions("shingle")
-        .mapInArrow(search, "id long, partner long, closeness double")
+        .mapInArrow(search, "id long, partner long, distance double")
     )
-    if not every:
-        best = found.groupBy("id").agg(
-            F.min("partner").alias("first"), F.max_by("partner", F.struct("closeness", "partner")).alias("closest")
-        )
-        found = best.select("id", F.explode(F.array("first", "closest")).alias("partner"))
+    if pick != "every":
+        found = found.groupBy("id").agg(F.min_by("partner", F.struct("distance", "partner")).alias("partner"))
     return found.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
 
 
@@ -259,7 +276,7 @@ def link_documents(
     blocks = written(early.join(shared, "shingle").join(single.select("id", "size", "point"), "id"), "shingle-blocks")
 
     links, sets, component = None, None, F.col("id").alias("component")
-    for every in (False, False, True):
+    for pick in ("first", "closest", "every"):
         if links is None:
             open_blocks = blocks.select("*", component)
         else:
@@ -268,7 +285,7 @@ def link_documents(
             labelled = labelled.withColumn("component", F.coalesce("known", "id")).drop("known")
             mixed = labelled.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
             open_blocks = written(labelled.join(mixed.filter("x <> y").select("shingle"), "shingle"), "open-blocks")
-        pairs = written(candidate_pairs(open_blocks, percent, every), "candidate-pairs")
+        pairs = written(candidate_pairs(open_blocks, percent, pick), "candidate-pairs")
         if sets is None:
             ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
             sets = written(_sets_of(texts, ids, words), "shingle-sets")
