@@ -85,15 +85,20 @@ def money_sum(c: Column | str) -> Column:
     Adding in decimal makes the total independent of partitioning and task order,
     which a floating-point sum is not.
     """
-    total = F.sum(nan_to_null(c).try_cast(MONEY_DECIMAL))
-    return F.coalesce(total.cast("double"), F.lit(0.0))
+    return F.coalesce(_total(nan_to_null(c)), F.lit(0.0))
+
+
+def _total(c: Column) -> Column:
+    """Sum of all values: as decimals, plus what those cannot hold (infinite or huge values, digits past the scale)."""
+    exact = c.try_cast(MONEY_DECIMAL)
+    rest = c - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
 def money_mean(c: Column | str) -> Column:
     """Mean of non-null amounts from the exact sum; NULL when there are none."""
     c = nan_to_null(c)
-    total = F.sum(c.try_cast(MONEY_DECIMAL)).cast("double")
-    return F.try_divide(total, F.count(c).cast("double"))
+    return F.try_divide(_total(c), F.count(c).cast("double"))
 
 
 def age_years(birth: Column | str, as_of: _dt.date | str | Column) -> Column:

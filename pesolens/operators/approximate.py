@@ -2,19 +2,15 @@
 
 All of them run in one pass with bounded memory per group: HyperLogLog++
 sketches for distinct counts, Greenwald-Khanna summaries for quantiles, and
-mergeable Misra-Gries summaries for the most frequent values.  Each task
+mergeable frequent-item sketches for the most frequent values.  Each task
 builds partial sketches that are merged after the shuffle, so a hot group
 never has to be gathered in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pesolens.functions import is_true, nan_to_null, risk_band
 from pesolens.functions.columns import year_month
@@ -65,44 +61,17 @@ def sampled_fraud_rate(tx: DataFrame, fraction: float = 0.1, seed: int | None =
     return out.select("filas_muestra", rate.alias("tasa_fraude_pct"))
 
 
-def _misra_gries(capacity: int):
-    """A per-partition Misra-Gries summary over a stream of pandas batches of one column ``v``.
-
-    The summary keeps at most ``capacity`` counters; every estimate is at most
-    (rows seen) / (capacity + 1) below the true count and never above it.
-    Summaries of different partitions are merged by adding counters.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["v"].dropna().value_counts()
-            counters = counters.add(counts, fill_value=0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"v": counters.index.astype(str), "n": counters.values.astype("int64")})
-
-    return summarize
-
+def approx_top_values(df: DataFrame, column: str, k: int = 20, capacity: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent non-null values of ``column``, from one mergeable sketch per task.
 
-def approx_top_values(df: DataFrame, column: str, k: int = 20, capacity: int = 2000) -> DataFrame:
-    """The ``k`` most frequent non-null values of ``column``, by mergeable Misra-Gries summaries.
-
-    One pass: each partition reduces its rows to at most ``capacity`` counters
-    inside the task, and only those counters are shuffled and added up.  An
-    estimate is below the true count by at most (all rows) / (capacity + 1).
+    A sketch tracks at most ``capacity`` values, so counts are exact up to that many distinct ones.
     """
-    values = df.select(F.col(column).cast("string").alias("v"))
-    schema = T.StructType([T.StructField("v", T.StringType()), T.StructField("n", T.LongType())])
-    partial = values.mapInPandas(_misra_gries(capacity), schema)
-    merged = partial.groupBy("v").agg(F.sum("n").alias("n"))
-    return merged.orderBy(F.desc("n"), F.asc("v")).limit(k).select(
-        F.col("v").alias(column), F.col("n").alias("filas_aprox")
-    )
+    top = F.expr(f"approx_top_k(`{column}`, {int(k)}, {int(capacity)})")
+    found = df.where(F.col(column).isNotNull()).agg(top.alias("top")).select(F.explode("top").alias("top"))
+    return found.select(F.col("top.item").alias(column), F.col("top.count").alias("filas_aprox"))
 
 
-def approx_top_merchants_by_count(tx: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:
+def approx_top_merchants_by_count(tx: DataFrame, k: int = 20, capacity: int = 10_000) -> DataFrame:
     """The merchants with the most transactions, with their approximate row counts."""
     return approx_top_values(tx, "comercio", k, capacity)
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pesolens import schemas
@@ -93,10 +93,15 @@ def lookup(
     return salted_fact.join(salted_dim, [key, SALT], "left").drop(SALT)
 
 
+def _is_hot(key: str, hot_keys: Sequence) -> Column:
+    hot = F.col(key).isin([k for k in hot_keys if k is not None])
+    return F.col(key).isNull() | hot if None in hot_keys else hot
+
+
 def salt_fact(fact: DataFrame, key: str, hot_keys: Sequence, salt_by: Sequence[str] = ("id_transaccion",),
               salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Add the salt column: a hash of ``salt_by`` in [0, salt_buckets) for hot keys, 0 otherwise."""
-    hot = F.col(key).isin(list(hot_keys))
+    hot = _is_hot(key, hot_keys)
     salt = F.when(hot, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(int(salt_buckets))))
     return fact.withColumn(SALT, salt.otherwise(F.lit(0)).cast("int"))
 
@@ -108,7 +113,7 @@ def salt_dimension(dim: DataFrame, key: str, hot_keys: Sequence,
     A dimension salted once can be kept (for example partitioned by key and salt)
     and joined by :func:`lookup` with the same ``hot_keys`` many times.
     """
-    hot = F.col(key).isin(list(hot_keys))
+    hot = _is_hot(key, hot_keys)
     salts = F.when(hot, F.sequence(F.lit(0), F.lit(int(salt_buckets) - 1))).otherwise(F.array(F.lit(0)))
     return dim.withColumn(SALT, F.explode(salts))
 

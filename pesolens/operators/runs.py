@@ -11,7 +11,7 @@ def run_summary(records: DataFrame) -> DataFrame:
 
     tablas_ok and tablas_total count the phase's tables, filas_total adds the rows
     of successful ones (0 when none), fallidas lists the other tables sorted, and
-    segundos adds the phase's table times (the tables of a phase run one after another).
+    segundos is the phase's elapsed time, which each of its records carries.
     """
     ok = F.col("estatus") == F.lit("ok")
     return records.groupBy("fase").agg(
@@ -19,5 +19,5 @@ def run_summary(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tablas_total"),
         F.coalesce(F.sum(F.when(ok, F.col("filas"))), F.lit(0)).cast("bigint").alias("filas_total"),
         F.array_sort(F.array_compact(F.collect_list(F.when(~ok, F.col("tabla"))))).alias("fallidas"),
-        F.coalesce(F.sum("segundos"), F.lit(0.0)).cast("double").alias("segundos"),
+        F.coalesce(F.max("segundos"), F.lit(0.0)).cast("double").alias("segundos"),
     )

@@ -7,7 +7,7 @@ sample of the key column; ``lookup(..., hot_keys=...)`` then salts their
 rows over many reduce tasks, replicating only their few dimension rows.
 
 Only small results ever reach the driver: a row count (answered from Parquet
-footers) and at most ``limit`` keys.
+footers) and the few keys that reach the share.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this many fact rows skew cannot make one task a bottleneck, so no detection runs.
-DEFAULT_MIN_ROWS = 20_000_000
 # Rows sampled to estimate key shares; a key above 1% shows up about 1,000 times.
 DEFAULT_SAMPLE_ROWS = 100_000
 
@@ -25,41 +23,39 @@ def frequent_keys_of(
     df: DataFrame,
     keys: list[str],
     min_share: float = 0.01,
-    min_rows: int = DEFAULT_MIN_ROWS,
     sample_rows: int = DEFAULT_SAMPLE_ROWS,
-    limit: int = 100,
     seed: int = 29,
 ) -> dict[str, list]:
-    """For each column in ``keys``, its non-null values estimated to hold at least ``min_share`` of the rows.
+    """For each column in ``keys``, its values (NULL included) estimated to hold at least ``min_share`` of the rows.
 
-    One row count and one sample serve all columns.  At most ``limit`` values per
-    column are returned (no more than 1 / min_share can qualify); tables smaller
-    than ``min_rows`` get no hot values at all.
+    One row count and one sample serve all columns.  No more than 1 / min_share
+    values per column can qualify, so the result is small at any table size.
     """
     total = df.count()
-    if total == 0 or total < min_rows:
+    if total == 0:
         return {k: [] for k in keys}
     fraction = min(1.0, sample_rows / total)
     threshold = max(1, int(min_share * total * fraction))
     sample = df.select(*keys).sample(False, fraction, seed)
     stacked = sample.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("columna"), F.col(k).cast("string").alias("valor")) for k in keys
-    ])).alias("kv")).select("kv.columna", "kv.valor").where(F.col("valor").isNotNull())
+    ])).alias("kv")).select("kv.columna", "kv.valor")
     counts = stacked.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= threshold)
     found: dict[str, list] = {k: [] for k in keys}
-    for r in counts.orderBy(F.desc("n")).limit(limit * len(keys)).collect():
-        if len(found[r.columna]) < limit:
-            found[r.columna].append(r.valor)
+    for r in counts.orderBy(F.desc("n")).collect():
+        found[r.columna].append(r.valor)
     types = dict(df.dtypes)
     return {k: [_typed(v, types[k]) for v in vals] for k, vals in found.items()}
 
 
 def frequent_keys(df: DataFrame, key: str, **options) -> list:
-    """Non-null values of ``key`` estimated to hold at least ``min_share`` of the rows of ``df``."""
+    """Values of ``key`` estimated to hold at least ``min_share`` of the rows of ``df``."""
     return frequent_keys_of(df, [key], **options)[key]
 
 
-def _typed(value: str, dtype: str):
+def _typed(value: str | None, dtype: str):
+    if value is None:
+        return None
     if dtype in ("bigint", "int", "smallint", "tinyint"):
         return int(value)
     if dtype in ("double", "float"):

@@ -10,7 +10,7 @@ from pesolens.plans import inputs
 
 def approx_distinct_customers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers with flagged transactions per merchant category."""
-    return A.approx_distinct_customers_by_category(inputs.enriched(spark, data_dir))
+    return A.approx_distinct_customers_by_category(inputs.transactions(spark, data_dir))
 
 
 def approx_distinct_merchants_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

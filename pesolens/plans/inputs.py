@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pesolens.operators.enrich import DEFAULT_AS_OF, enrich_transactions
 from pesolens.operators.rates import normalize_rates
-from pesolens.operators.skew import DEFAULT_MIN_ROWS, frequent_keys_of
-from pesolens.sources.tables import read_table
-
-# Session setting: fact tables with fewer rows than this skip hot-key detection.
-HOT_KEY_MIN_ROWS_CONF = "spark.pesolens.hotKeys.minRows"
+from pesolens.operators.skew import frequent_keys_of
+from pesolens.session import table_version
+from pesolens.sources.tables import read_table, table_path
 
 # Join keys of the transactions whose hot values are looked for together.
 JOIN_KEYS = ["id_cliente", "num_cuenta"]
 
-# Hot keys found per (data folder, key) in this process; data folders are treated as snapshots.
-_HOT_KEYS: dict[tuple[str, str], list] = {}
+# Hot keys found per (data folder, version of its transactions, key) in this process.
+_HOT_KEYS: dict[tuple[str, str, str], list] = {}
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,21 +41,21 @@ def rates(spark: SparkSession, data_dir: str, sort: bool = False) -> DataFrame:
 
 
 def detect_hot_keys(spark: SparkSession, tx: DataFrame, keys: list[str] = JOIN_KEYS) -> dict[str, list]:
-    """Values of each of ``keys`` holding a large share of the rows of ``tx`` (none for small tables)."""
-    min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS_CONF, str(DEFAULT_MIN_ROWS)))
-    return frequent_keys_of(tx, list(keys), min_rows=min_rows)
+    """Values of each of ``keys`` holding a large share of the rows of ``tx``."""
+    return frequent_keys_of(tx, list(keys))
 
 
 def hot_keys(spark: SparkSession, data_dir: str, key: str) -> list:
-    """Values of ``key`` holding a large share of the transactions of ``data_dir``, found once per process.
+    """Values of ``key`` holding a large share of the transactions of ``data_dir``, found once per version of the table.
 
     Both join keys are looked for in one pass over a sample.
     """
-    if (data_dir, key) not in _HOT_KEYS:
+    version = table_version(spark, table_path(data_dir, "transacciones"))
+    if (data_dir, version, key) not in _HOT_KEYS:
         keys = JOIN_KEYS if key in JOIN_KEYS else [key]
         for k, values in detect_hot_keys(spark, transactions(spark, data_dir), keys).items():
-            _HOT_KEYS[(data_dir, k)] = values
-    return _HOT_KEYS[(data_dir, key)]
+            _HOT_KEYS[(data_dir, version, k)] = values
+    return _HOT_KEYS[(data_dir, version, key)]
 
 
 def enriched(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

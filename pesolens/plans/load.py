@@ -66,7 +66,7 @@ def publish(
             target.replace(df.observe(obs, F.count(F.lit(1)).alias("filas")), table)
             sent = int(obs.get["filas"])
         except Exception as exc:
-            return LoadRecord(table, 0, "error", None, f"{type(exc).__name__}: {str(exc)[:300]}",
+            return LoadRecord(table, 0, "error", None, f"{type(exc).__name__}: {exc}",
                               time.monotonic() - start)
         try:
             landed = target.count(spark, table)

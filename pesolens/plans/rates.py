@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pesolens import schemas
 from pesolens.functions import is_true
 from pesolens.functions.columns import money_sum
 from pesolens.operators import rates as rate_ops
@@ -100,7 +101,7 @@ WITH raw AS (
 RATE_FILE_LINES_SQL = RATE_LINES_SQL + "SELECT archivo, linea, fecha, tipo_cambio_mxn_usd FROM fields"
 
 NORMALIZED_RATES_SQL = RATE_LINES_SQL + (
-    "SELECT fecha, tipo_cambio_mxn_usd, 'Banco de México — SIE CF373' AS fuente FROM rates ORDER BY fecha"
+    "SELECT fecha, tipo_cambio_mxn_usd, '" + schemas.RATE_SOURCE_LABEL + "' AS fuente FROM rates ORDER BY fecha"
 )
 
 RATE_ROWS_REJECTED_SQL = RATE_LINES_SQL + "SELECT archivo, linea, texto, motivo FROM rated WHERE motivo IS NOT NULL"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +43,19 @@ def run_pipeline(
     """Extract to ``root/staging``, transform to ``root/datasets``, publish to ``target``.
 
     Returns one (fase, tabla, filas, estatus, segundos) record per table each
-    phase handled.  A failed transform input stops the transform and the load,
+    phase handled; segundos is the time the whole phase took, as its tables run
+    side by side.  A failed transform input stops the transform and the load,
     which then report every dataset as an error.  Every output is replaced, so
     rerunning after a stop leaves no trace of the broken run.
     """
     target = target or CatalogTarget(f"{root}/published")
     staging_dir, datasets_dir = f"{root}/staging", f"{root}/datasets"
     out: list[tuple[str, str, int, str, float]] = []
+    start = time.monotonic()
 
     extract = S.snapshot_tables(spark, data_dir, staging_dir, tables)
-    out += [("extraccion", r.tabla, r.filas, r.estatus, r.segundos) for r in extract]
+    elapsed = time.monotonic() - start
+    out += [("extraccion", r.tabla, r.filas, r.estatus, elapsed) for r in extract]
     extracted = {r.tabla for r in extract if r.estatus == "ok"}
 
     names = list(schemas.DATASET_TABLES)
@@ -66,13 +70,16 @@ def run_pipeline(
     try:
         written = S.build_datasets(spark, S.read_staged(spark, staging_dir), datasets_dir, as_of)
     except Exception:
+        logging.getLogger(__name__).exception("the transform phase failed; nothing was published")
         return out + failed_phases
-    elapsed = (time.monotonic() - start) / max(len(written), 1)
+    elapsed = time.monotonic() - start
     out += [("transformacion", n, rows, "ok", elapsed) for n, rows in written]
 
     datasets = {n: spark.read.parquet(f"{datasets_dir}/{n}") for n in names}
+    start = time.monotonic()
     loads = L.publish(spark, datasets, target)
-    out += [("carga", r.tabla, r.filas, r.estatus, r.segundos) for r in loads]
+    elapsed = time.monotonic() - start
+    out += [("carga", r.tabla, r.filas, r.estatus, elapsed) for r in loads]
     return out
 
 

@@ -88,8 +88,7 @@ def _copy(name: str, build, path: str) -> RunRecord:
         rows = write_counted(build(), path)
         return RunRecord(name, rows, path, "ok", None, time.monotonic() - start)
     except Exception as exc:
-        message = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500] if str(exc) else ''}"
-        return RunRecord(name, 0, None, "error", message, time.monotonic() - start)
+        return RunRecord(name, 0, None, "error", f"{type(exc).__name__}: {exc}", time.monotonic() - start)
 
 
 def snapshot_tables(
@@ -127,10 +126,10 @@ def extract_snapshot(spark: SparkSession, data_dir: str, staging_dir: str | None
 
 
 def read_staged(spark: SparkSession, staging_dir: str) -> dict[str, DataFrame]:
-    """The staged transform inputs with declared schemas; fails when any of them is missing."""
-    missing = [n for n in TRANSFORM_INPUTS if not path_exists(spark, f"{staging_dir}/{n}")]
+    """The staged transform inputs with declared schemas; fails when one is missing or was not written to its end."""
+    missing = [n for n in TRANSFORM_INPUTS if not path_exists(spark, f"{staging_dir}/{n}/_SUCCESS")]
     if missing:
-        raise FileNotFoundError(f"staged inputs missing under {staging_dir}: {', '.join(missing)}")
+        raise FileNotFoundError(f"staged inputs missing or unfinished under {staging_dir}: {', '.join(missing)}")
     return {n: read_parquet(spark, f"{staging_dir}/{n}", s) for n, s in TRANSFORM_INPUTS.items()}
 
 

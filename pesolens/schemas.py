@@ -75,7 +75,7 @@ RISK_EDGES = [0.0, 1000.0, 5000.0, float("inf")]
 RISK_LABELS = ["Bajo", "Medio", "Alto"]
 
 # Provenance label written with the clean rate series.
-RATE_SOURCE_LABEL = "Banco de México — SIE CF373"
+RATE_SOURCE_LABEL = "archivo diario MXN/USD"
 
 # The five standard channels, as the pivot report spells its columns.
 STANDARD_CHANNELS = ["app", "web", "pos", "atm", "sucursal"]

@@ -79,6 +79,14 @@ def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return workspace(spark, "runs", digest, *parts)
 
 
+def table_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder at ``path`` is replaced or gets new files."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{fs.getFileStatus(hpath).getModificationTime()}-{fs.getContentSummary(hpath).getLength()}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm

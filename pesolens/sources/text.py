@@ -9,6 +9,8 @@ line breaks in multi-line mode.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,24 +45,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", dates_only: boo
     df.write.mode(mode).options(**opts).csv(path)
 
 
-# Stand-in for a quoted empty field while parsing: a private-use character no export contains.
-_EMPTY_MARK = "\ue000"
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read headed UTF-8 CSV with a declared schema; an empty unquoted field is NULL, ``""`` is empty text.
 
     The parser reports both as empty, so a quoted empty field is first read as a
-    private marker and turned back into empty text.
+    marker that is new for every read and turned back into empty text.
     """
     opts = dict(_COMMON)
-    opts.update(emptyValue=_EMPTY_MARK, multiLine=str(multi_line).lower(), mode="FAILFAST")
+    empty = f"<{uuid.uuid4().hex}>"
+    opts.update(emptyValue=empty, multiLine=str(multi_line).lower(), mode="FAILFAST")
     raw = spark.read.options(**opts).schema(schema).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+            c = F.when(c == F.lit(empty), F.lit("")).otherwise(c)
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 

@@ -94,3 +94,11 @@ def test_parse_timestamp_with_format_and_fill_missing(spark):
     assert _one(spark, lambda c: parse_timestamp(c, "dd/MM/yyyy HH:mm"), "03/01/2022 14:05", "string") == dt.datetime(2022, 1, 3, 14, 5)
     assert _one(spark, fill_missing, float("nan"), "double") == 0.0
     assert _one(spark, fill_missing, None, "double") == 0.0
+
+
+def test_money_totals_keep_infinite_and_huge_amounts(spark):
+    from pesolens.functions.columns import money_mean, money_sum
+
+    df = spark.createDataFrame([(1, 1.0), (1, 3.0), (1, None), (2, 1.0), (2, float("inf")), (3, 1e25), (3, 0.1)], "k int, v double")
+    got = {r.k: (r.s, r.m) for r in df.groupBy("k").agg(money_sum("v").alias("s"), money_mean("v").alias("m")).collect()}
+    assert got == {1: (4.0, 2.0), 2: (float("inf"), float("inf")), 3: (1e25, 5e24)}

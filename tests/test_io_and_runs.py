@@ -141,3 +141,21 @@ def test_failed_load_is_recorded_and_the_rest_load(spark, scratch_dir):
     got = {r.tabla: (r.estatus, r.filas, r.filas_en_destino) for r in records}
     assert got == {"etl_roto": ("error", 0, None), "etl_bueno": ("ok", 1, 1)}
     assert [r.tabla for r in load.verify_frame(spark, records).collect()] == ["etl_bueno"]
+
+
+def test_private_use_text_survives_csv(spark, scratch_dir):
+    from pesolens.sources.text import read_csv, write_csv
+
+    df = spark.createDataFrame([(1, "\ue000"), (2, ""), (3, None)], "k int, v string")
+    write_csv(df, f"{scratch_dir}/csv")
+    assert sorted(r.v or repr(r.v) for r in read_csv(spark, f"{scratch_dir}/csv", df.schema).collect()) == ["''", "None", "\ue000"]
+
+
+def test_unfinished_staging_is_refused(spark, data_root, scratch_dir):
+    from pesolens.plans import staging
+
+    for name in staging.TRANSFORM_INPUTS:
+        os.makedirs(f"{scratch_dir}/staging/{name}")
+    with pytest.raises(FileNotFoundError):
+        staging.transform_staged(spark, f"{scratch_dir}/staging", f"{scratch_dir}/out")
+    assert not os.path.exists(f"{scratch_dir}/out")

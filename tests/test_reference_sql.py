@@ -5,10 +5,11 @@ import os
 import pytest
 from oracle import assert_same, duckdb_frame
 
-from pesolens.plans import fraud, load, payments, quality, rates, runs, staging
+from pesolens.plans import cards, fraud, load, payments, quality, rates, runs, staging
 from pesolens.streaming import jobs as streams
 
 CASES = {
+    "card_fraud_exposure": (cards.card_fraud_exposure, cards.CARD_FRAUD_EXPOSURE_SQL),
     "enrich_transactions": (fraud.enrich_transactions, fraud.ENRICH_TRANSACTIONS_SQL),
     "fraud_alerts": (fraud.fraud_alerts, fraud.FRAUD_ALERTS_SQL),
     "fraud_by_category": (fraud.fraud_by_category, fraud.FRAUD_BY_CATEGORY_SQL),
