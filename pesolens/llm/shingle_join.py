@@ -61,7 +61,7 @@ def frequent_shingles(texts: DataFrame, words: int) -> pa.Table:
     """The commonest shingles with their counts; each part of the data reports those it has repeatedly."""
 
     def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             found, counts = np.unique(np.concatenate(shingle_sets(batch.column(0), words)), return_counts=True)
             often = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(counts[often])], ["shingle", "count"])

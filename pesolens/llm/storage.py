@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pesolens.session import workspace
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+MOST_BATCH_ROWS = 2000
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path that no other run uses, below the shared work folder."""
@@ -17,8 +20,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table and read it back, so that later steps start from files.
 
-    A lost executor then costs the tasks it was running, not the steps before them.
+    A lost executor then costs the tasks it was running, not the steps before them.  Python tasks
+    get few rows at a time meanwhile, as texts may be long.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
+    before = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, min(int(before), MOST_BATCH_ROWS))
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
+    return spark.read.schema(df.schema).parquet(path)
