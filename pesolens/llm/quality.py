@@ -52,7 +52,7 @@ def features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         ]
         steps = [int(m * 20) + 21 * k for k, m in enumerate(measures)]
         at = np.concatenate([steps, own[own >= 256], [255]])
-        yield at, np.concatenate([np.ones(len(steps)), np.full(len(at) - len(steps) - 1, 0.3), [1.0]])
+        yield at, np.concatenate([np.ones(len(steps)), np.full(len(at) - len(steps) - 1, 1.0), [1.0]])
 
 
 def fit_evidence(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[np.ndarray, float] | None:
