@@ -15,4 +15,4 @@ Layout:
 * ``streaming``  Structured Streaming versions of the alert and report jobs.
 """
 
-__version__ = "0.1.3"
+__version__ = "0.1.4"

@@ -171,6 +171,34 @@ def enrich_with_dimensions(
     return joined.select(*schemas.ENRICHED_COLUMNS)
 
 
+def enriched_row_counts(tx: DataFrame, clientes: DataFrame, cuentas: DataFrame, rates: DataFrame,
+                        keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``keys`` (one row for all without any): rows and flagged rows that enrichment gives, without enriching.
+
+    Enrichment only changes a count where a dimension key is repeated.  Transactions are
+    therefore counted per customer and account first, and these counts multiplied by the
+    repeats of the key, so neither join receives the transactions or a hot key's rows.
+    """
+
+    def repeats(dim: DataFrame, key: str, name: str) -> DataFrame:
+        counted = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+        return counted.where(F.col(name) > 1)
+
+    once = F.lit(1)
+    names = ["total_transacciones", "total_fraudes"]
+    days = repeats(rates_by_day(rates), "fecha_dia", "_tasas")
+    fact = tx.select(*keys, "id_cliente", "num_cuenta", "es_fraude_potencial", F.to_date("fecha").alias("fecha_dia"))
+    copies = F.coalesce("_tasas", once)
+    counts = fact.join(days, "fecha_dia", "left").groupBy(*keys, "id_cliente", "num_cuenta").agg(
+        F.sum(copies).alias(names[0]),
+        F.sum(F.when(F.col("es_fraude_potencial"), copies).otherwise(F.lit(0))).alias(names[1]),
+    )
+    counts = counts.join(repeats(clientes, "id_cliente", "_clientes"), "id_cliente", "left")
+    counts = counts.join(repeats(cuentas, "num_cuenta", "_cuentas"), "num_cuenta", "left")
+    weight = F.coalesce("_clientes", once) * F.coalesce("_cuentas", once)
+    return counts.groupBy(*keys).agg(*[F.coalesce(F.sum(F.col(n) * weight), F.lit(0)).alias(n) for n in names])
+
+
 def flagged(df: DataFrame) -> DataFrame:
     """Rows whose potential-fraud flag is true; false and NULL flags are dropped."""
     return df.where(F.col("es_fraude_potencial"))

@@ -105,9 +105,12 @@ def fraud_by_month(enriched: DataFrame) -> DataFrame:
     return out.select("anio_mes", "total_fraudes", "monto_total", "orden")
 
 
-def fraud_summary(enriched: DataFrame) -> DataFrame:
+def fraud_summary(enriched: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Headline figures in one row, from a single aggregation pass.
 
+    With ``counts``, one row of ``enriched_row_counts``, the number of all rows comes from
+    there and ``enriched`` needs to hold only the flagged rows.
+
     total_transacciones counts all rows; total_fraudes the flagged ones;
     tasa_fraude_pct is their ratio in percent (4 places, NULL with no rows).
     Amount figures cover flagged rows and are rounded to 2 places; the USD
@@ -124,6 +127,8 @@ def fraud_summary(enriched: DataFrame) -> DataFrame:
         money_mean(monto_f).alias("monto_promedio_fraude"),
         F.max(monto_f).alias("monto_maximo_fraude"),
     )
+    if counts is not None:
+        agg = agg.withColumn("total_transacciones", counts.select("total_transacciones").scalar())
     rate = F.try_divide(F.col("total_fraudes") * F.lit(100.0), F.col("total_transacciones").cast("double"))
     return agg.select(
         "total_transacciones",
@@ -176,14 +181,10 @@ def fraud_usd_by_month(enriched: DataFrame) -> DataFrame:
     )
 
 
-def fraud_rate_by_channel(enriched: DataFrame) -> DataFrame:
-    """Per channel (NULL included): all rows, flagged rows and the flagged share in percent (4 places)."""
-    out = enriched.groupBy("canal").agg(
-        F.count(F.lit(1)).alias("total_transacciones"),
-        F.count_if(is_true("es_fraude_potencial")).alias("total_fraudes"),
-    )
+def with_fraud_rate(counts: DataFrame) -> DataFrame:
+    """Add the flagged share of all rows in percent (4 places) to counts of rows and flagged rows."""
     rate = F.try_divide(F.col("total_fraudes") * F.lit(100.0), F.col("total_transacciones").cast("double"))
-    return out.withColumn("tasa_fraude_pct", round_half_even(rate, 4))
+    return counts.withColumn("tasa_fraude_pct", round_half_even(rate, 4))
 
 
 def top_fraud_merchants(enriched: DataFrame, n: int = 20) -> DataFrame:
@@ -267,14 +268,3 @@ def customer_fraud_profile(tx: DataFrame) -> DataFrame:
         F.max(F.when(flag, F.col("fecha"))).alias("ultima_fraude"),
     )
     return out.where(F.col("total_fraudes") > 0)
-
-
-def fraud_reports(enriched: DataFrame) -> dict[str, DataFrame]:
-    """The five standard fraud datasets, by dataset name."""
-    return {
-        "alertas_fraude": flagged(enriched).select(*schemas.ALERT_COLUMNS),
-        "fraude_por_categoria": fraud_by_category(enriched),
-        "fraude_por_canal": fraud_by_channel(enriched),
-        "fraude_por_mes": fraud_by_month(enriched),
-        "resumen_general": fraud_summary(enriched),
-    }

@@ -48,7 +48,7 @@ def fraud_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures: all rows, flagged rows and rate, flagged totals in pesos and dollars, mean and max."""
-    return R.fraud_summary(inputs.enriched(spark, data_dir))
+    return R.fraud_summary(E.flagged(inputs.enriched(spark, data_dir)), inputs.row_counts(spark, data_dir))
 
 
 def fraud_by_age_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def fraud_usd_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of flagged transactions within each channel."""
-    return R.fraud_rate_by_channel(inputs.enriched(spark, data_dir))
+    return R.with_fraud_rate(inputs.row_counts(spark, data_dir, "canal"))
 
 
 def top_fraud_merchants(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

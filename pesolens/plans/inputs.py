@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pesolens.operators.enrich import DEFAULT_AS_OF, enrich_transactions
+from pesolens.operators.enrich import DEFAULT_AS_OF, enrich_transactions, enriched_row_counts
 from pesolens.operators.rates import normalize_rates
 from pesolens.operators.skew import frequent_keys_of
 from pesolens.session import table_version
@@ -58,6 +58,12 @@ def hot_keys(spark: SparkSession, data_dir: str, key: str) -> list:
     return _HOT_KEYS[(data_dir, version, key)]
 
 
+def row_counts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    """Rows and flagged rows of the enriched transactions per ``keys``, counted before any join."""
+    return enriched_row_counts(transactions(spark, data_dir), customers(spark, data_dir), accounts(spark, data_dir),
+                               rates(spark, data_dir), keys)
+
+
 def enriched(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """All transactions enriched with customer, account, calendar, risk, rate and USD columns.
 

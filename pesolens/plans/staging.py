@@ -142,9 +142,9 @@ def build_datasets(
 ) -> list[tuple[str, int]]:
     """Write the five fraud datasets under ``out_dir/<dataset>``; returns (dataset, rows written).
 
-    The alerts are written first and the three breakdowns are computed from the
-    written alerts (they only need flagged rows), so the full enrichment join runs
-    twice (alerts, summary) instead of five times.
+    The alerts are written first and the reports are computed from the written alerts
+    (they only need flagged rows), so the enrichment join runs once.  The summary's
+    number of all rows is counted before any join.
     """
     tx = staged["transacciones"]
     hot = inputs.detect_hot_keys(spark, tx)
@@ -164,7 +164,8 @@ def build_datasets(
         "fraude_por_categoria": R.fraud_by_category(alerts),
         "fraude_por_canal": R.fraud_by_channel(alerts),
         "fraude_por_mes": R.fraud_by_month(alerts),
-        "resumen_general": R.fraud_summary(enriched),
+        "resumen_general": R.fraud_summary(alerts, E.enriched_row_counts(
+            tx, staged["clientes"], staged["cuentas"], staged["tipo_cambio"])),
     }, out_dir, fmt)
     return results
 

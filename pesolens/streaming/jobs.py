@@ -274,12 +274,25 @@ def stream_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest(spark, f"{base}/table", agg.schema)
 
 
+def with_open_windows(final: DataFrame, tx: DataFrame) -> DataFrame:
+    """Emitted hourly windows plus those still open, counted from the transactions after the last emitted one.
+
+    Windows are emitted in time order, so every later window is open and none is counted twice.
+    """
+    last_end = final.agg(F.max("ventana_fin")).first()[0]
+    open_tx = tx if last_end is None else tx.where(F.col("fecha") >= F.lit(last_end).cast("timestamp_ntz"))
+    return final.unionByName(hourly_windows(open_tx))
+
+
 def stream_hourly_flagged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, flagged rows and amount in one-hour event-time windows, tolerating 30 days of lateness."""
+    """Rows, flagged rows and amount in one-hour event-time windows, tolerating 30 days of lateness.
+
+    A window is appended to the sink once, when it is final; the result adds the windows still open.
+    """
     base = job_dir(spark, "hourly_windows", data_dir)
     agg = hourly_windows(_stream_of(spark, data_dir))
-    updated_aggregate(agg, f"{base}/table", f"{base}/checkpoint", "ventana_inicio")
-    return read_latest(spark, f"{base}/table", agg.schema)
+    final_aggregate(agg, f"{base}/table", f"{base}/checkpoint")
+    return with_open_windows(spark.read.schema(agg.schema).parquet(f"{base}/table"), inputs.transactions(spark, data_dir))
 
 
 def stream_daily_usd_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,26 +303,48 @@ def stream_daily_usd_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest(spark, f"{base}/table", agg.schema)
 
 
-def upsert_stream(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Merge every micro-batch into the versioned staging table keyed by transaction id.
+def _upserted(spark: SparkSession, table_dir: str, base: int, upto: int | None = None) -> DataFrame:
+    """Current transaction versions: compacted version ``base`` (0: none) with the changes after it."""
+    changes = [v for v in versioned.complete_versions(spark, f"{table_dir}/changes")
+               if v > base and (upto is None or v <= upto)]
+    paths = [versioned.version_path(f"{table_dir}/changes", v) for v in changes]
+    if base:
+        paths.append(versioned.version_path(f"{table_dir}/compacted", base))
+    if not paths:
+        return spark.createDataFrame([], schemas.TRANSACCIONES)
+    return U.latest_versions(spark.read.schema(schemas.TRANSACCIONES).parquet(*paths))
+
+
+def upsert_stream(stream: DataFrame, table_dir: str, checkpoint: str, compact_every: int = 50) -> None:
+    """Upsert every micro-batch into a staging table keyed by transaction id.
 
-    Batch ``b`` merges into the newest version below ``b + 1`` and writes version
-    ``b + 1``, so a batch replayed after a restart rewrites the same version.
+    A batch writes only its own winning rows, under ``changes``; readers pick the winner
+    among them and the last compacted table.  Every ``compact_every`` batches the whole
+    table is written anew under ``compacted``.  Versions are numbered by batch, so a batch
+    replayed after a restart rewrites the same ones.
     """
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        current = versioned.latest(session, table_dir, schemas.TRANSACCIONES, below=batch_id + 1)
-        versioned.write_version(U.merge(current, batch), table_dir, batch_id + 1)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        session, version = batch.sparkSession, batch_id + 1
+        versioned.write_version(U.latest_versions(batch), f"{table_dir}/changes", version)
+        if version % compact_every == 0:
+            older = [v for v in versioned.complete_versions(session, f"{table_dir}/compacted") if v < version]
+            table = _upserted(session, table_dir, max(older, default=0), version)
+            versioned.write_version(table, f"{table_dir}/compacted", version)
+
+    run_available(stream.writeStream.foreachBatch(write_changes), checkpoint)
+
 
-    run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)
+def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table that ``upsert_stream`` keeps: one current row per transaction id."""
+    return _upserted(spark, table_dir, max(versioned.complete_versions(spark, f"{table_dir}/compacted"), default=0))
 
 
 def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A staging table of current transaction versions, upserted batch by batch from the stream."""
     base = job_dir(spark, "upsert", data_dir)
     upsert_stream(_stream_of(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
-    return read_latest(spark, f"{base}/table", schemas.TRANSACCIONES)
+    return read_upserted(spark, f"{base}/table")
 
 
 # Reference SQL (DuckDB) for the streaming jobs: once the whole table has been

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 TABLES = ["transacciones", "clientes", "cuentas", "tarjetas", "pagos", "tipo_cambio_archivos"]
 
@@ -17,61 +17,42 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_frame(data_dir: str, sql: str) -> pa.Table:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     try:
-        return con.execute(sql).df()
+        return con.execute(sql).to_arrow_table()
     finally:
         con.close()
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
+    """Comparable form of a value; NaN stays apart from NULL."""
+    if isinstance(v, bool) or v is None:
         return v
-    if isinstance(v, int):
-        return float(v)
+    if isinstance(v, (int, float, decimal.Decimal)):
+        return "NaN" if math.isnan(v) else round(float(v), 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, (np.ndarray, list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except Exception:
-            pass
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, bytes):
-        return v
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
     if isinstance(v, list):
-        return tuple(v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def rows(df: pd.DataFrame) -> list[tuple]:
-    df = df.astype(object).where(pd.notna(df), None)
-    out = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
+def rows(table: pa.Table) -> list[tuple]:
+    out = [tuple(map(_norm, r)) for r in zip(*[c.to_pylist() for c in table.columns])]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
-def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> None:
+def assert_same(spark_df, expected: pa.Table, rel: float = 1e-9) -> None:
     """Same column names and the same multiset of rows (floats compared with a tolerance)."""
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
+    got = spark_df.toArrow()
+    assert got.column_names == expected.column_names, (got.column_names, expected.column_names)
     a, b = rows(got), rows(expected)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
     for ra, rb in zip(a, b):
