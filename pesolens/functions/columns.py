@@ -88,6 +88,11 @@ def money_sum(c: Column | str) -> Column:
     return F.coalesce(_total(nan_to_null(c)), F.lit(0.0))
 
 
+def exact_money(c: Column | str) -> Column:
+    """An amount as a decimal, for totals built in several steps; NaN is NULL, an infinite amount is an error."""
+    return nan_to_null(c).cast(MONEY_DECIMAL)
+
+
 def _total(c: Column) -> Column:
     """Sum of all values: as decimals, plus what those cannot hold (infinite or huge values, digits past the scale)."""
     exact = c.try_cast(MONEY_DECIMAL)
@@ -180,6 +185,11 @@ def _as_date(value: _dt.date | str) -> _dt.date:
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970 to a zone-less timestamp, whatever the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(ts))
+
+
 def wallclock_instant(ts: Column | str) -> Column:
     """A zone-less timestamp as the TIMESTAMP instant with the same wall clock in UTC.
 
@@ -187,8 +197,7 @@ def wallclock_instant(ts: Column | str) -> Column:
     microseconds keeps the conversion independent of the session time zone, so
     hour and day windows stay aligned to the wall clock.
     """
-    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(ts)))
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def instant_wallclock(ts: Column | str) -> Column:

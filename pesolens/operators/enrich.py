@@ -66,8 +66,9 @@ def lookup(
     hot_keys: Sequence | None = None,
     salt_by: Sequence[str] = ("id_transaccion",),
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    match_missing: bool = False,
 ) -> DataFrame:
-    """Left outer equi-join of ``fact`` to ``dim`` on ``key`` (SQL equality: NULLs never match).
+    """Left outer equi-join of ``fact`` to ``dim`` on ``key``; a NULL key matches a NULL one only with ``match_missing``.
 
     Non-key column names of ``dim`` must not already exist in ``fact``; a clash
     would silently shadow a fact column, so it is rejected up front.
@@ -87,10 +88,18 @@ def lookup(
     if clash:
         raise ValueError(f"dimension columns already present in the fact table: {sorted(clash)}")
     if not hot_keys:
-        return fact.join(dim.drop(SALT) if SALT in dim.columns else dim, key, "left")
+        return _left_join(fact, dim.drop(SALT) if SALT in dim.columns else dim, [key], match_missing)
     salted_dim = dim if SALT in dim.columns else salt_dimension(dim, key, hot_keys, salt_buckets)
     salted_fact = salt_fact(fact, key, hot_keys, salt_by, salt_buckets)
-    return salted_fact.join(salted_dim, [key, SALT], "left").drop(SALT)
+    return _left_join(salted_fact, salted_dim, [key, SALT], match_missing).drop(SALT)
+
+
+def _left_join(fact: DataFrame, dim: DataFrame, keys: list[str], match_missing: bool) -> DataFrame:
+    if not match_missing:
+        return fact.join(dim, keys, "left")
+    renamed = {k: f"_dim_{k}" for k in keys}
+    same = [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()]
+    return fact.join(dim.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
 
 
 def _is_hot(key: str, hot_keys: Sequence) -> Column:
@@ -135,16 +144,18 @@ def enrich_transactions(
     as_of: dt.date | str = DEFAULT_AS_OF,
     hot_customers: Sequence | None = None,
     hot_accounts: Sequence | None = None,
+    match_missing_customers: bool = False,
 ) -> DataFrame:
     """Every transaction with calendar, risk, customer, account, daily-rate and USD columns.
 
     ``rates`` is the clean rate series (fecha, tipo_cambio_mxn_usd, ...); the rate
     joined is the one published for exactly the transaction's calendar day, with
-    no carrying forward.  Columns follow ``schemas.ENRICHED_COLUMNS``.
+    no carrying forward.  With ``match_missing_customers``, transactions without a
+    customer id get the customer row without one.  Columns follow ``schemas.ENRICHED_COLUMNS``.
     """
     return enrich_with_dimensions(
         tx, customer_dimension(clientes, as_of), account_dimension(cuentas), rates_by_day(rates),
-        hot_customers, hot_accounts,
+        hot_customers, hot_accounts, match_missing_customers,
     )
 
 
@@ -155,6 +166,7 @@ def enrich_with_dimensions(
     day_rates: DataFrame,
     hot_customers: Sequence | None = None,
     hot_accounts: Sequence | None = None,
+    match_missing_customers: bool = False,
 ) -> DataFrame:
     """Enrichment from prepared dimensions (``customer_dimension``, ``account_dimension``, ``rates_by_day``).
 
@@ -162,7 +174,7 @@ def enrich_with_dimensions(
     and reuse them for every micro-batch.
     """
     fact = prepare_transactions(tx)
-    joined = lookup(fact, customers, "id_cliente", hot_customers)
+    joined = lookup(fact, customers, "id_cliente", hot_customers, match_missing=match_missing_customers)
     joined = lookup(joined, accounts, "num_cuenta", hot_accounts)
     joined = lookup(joined, day_rates, "fecha_dia")
     joined = joined.withColumn(
@@ -172,7 +184,7 @@ def enrich_with_dimensions(
 
 
 def enriched_row_counts(tx: DataFrame, clientes: DataFrame, cuentas: DataFrame, rates: DataFrame,
-                        keys: Sequence[str] = ()) -> DataFrame:
+                        keys: Sequence[str] = (), match_missing_customers: bool = False) -> DataFrame:
     """Per ``keys`` (one row for all without any): rows and flagged rows that enrichment gives, without enriching.
 
     Enrichment only changes a count where a dimension key is repeated.  Transactions are
@@ -181,7 +193,7 @@ def enriched_row_counts(tx: DataFrame, clientes: DataFrame, cuentas: DataFrame,
     """
 
     def repeats(dim: DataFrame, key: str, name: str) -> DataFrame:
-        counted = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+        counted = dim.groupBy(key).agg(F.count(F.lit(1)).alias(name))
         return counted.where(F.col(name) > 1)
 
     once = F.lit(1)
@@ -193,7 +205,7 @@ def enriched_row_counts(tx: DataFrame, clientes: DataFrame, cuentas: DataFrame,
         F.sum(copies).alias(names[0]),
         F.sum(F.when(F.col("es_fraude_potencial"), copies).otherwise(F.lit(0))).alias(names[1]),
     )
-    counts = counts.join(repeats(clientes, "id_cliente", "_clientes"), "id_cliente", "left")
+    counts = lookup(counts, repeats(clientes, "id_cliente", "_clientes"), "id_cliente", match_missing=match_missing_customers)
     counts = counts.join(repeats(cuentas, "num_cuenta", "_cuentas"), "num_cuenta", "left")
     weight = F.coalesce("_clientes", once) * F.coalesce("_cuentas", once)
     return counts.groupBy(*keys).agg(*[F.coalesce(F.sum(F.col(n) * weight), F.lit(0)).alias(n) for n in names])

@@ -19,6 +19,7 @@ from pesolens import schemas
 from pesolens.operators import enrich as E
 from pesolens.operators import reports as R
 from pesolens.operators import upsert as U
+from pesolens.operators.projection import with_original_spelling
 from pesolens.operators.rates import normalize_rates as _normalize_rates
 from pesolens.plans import inputs
 from pesolens.plans.fraud import DATASET_ROWS_SQL, ENRICHED_SQL
@@ -26,7 +27,7 @@ from pesolens.plans.concurrency import DEFAULT_JOBS, run_all
 from pesolens.session import path_exists, run_dir
 from pesolens.sources import versioned
 from pesolens.sources.tables import read_parquet, read_table
-from pesolens.sources.text import nan_as_null, read_csv, timestamps_as_dates, write_csv
+from pesolens.sources.text import nan_as_null, read_csv, read_export, timestamps_as_dates, write_csv
 
 RUN_SCHEMA = T.StructType([
     T.StructField("tabla", T.StringType()), T.StructField("filas", T.LongType()),
@@ -82,7 +83,8 @@ def write_datasets(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "par
     return run_all(tasks, max_jobs)
 
 
-def _copy(name: str, build, path: str) -> RunRecord:
+def copy_table(name: str, build, path: str) -> RunRecord:
+    """Write the rows that ``build`` gives to ``path``; a failure is recorded, not raised."""
     start = time.monotonic()
     try:
         rows = write_counted(build(), path)
@@ -104,10 +106,10 @@ def snapshot_tables(
     copies are independent jobs and run side by side.
     """
     tasks = [
-        lambda n=name: _copy(n, lambda: read_table(spark, data_dir, n), f"{staging_dir}/{n}")
+        lambda n=name: copy_table(n, lambda: read_table(spark, data_dir, n), f"{staging_dir}/{n}")
         for name in tables
     ]
-    tasks.append(lambda: _copy(
+    tasks.append(lambda: copy_table(
         "tipo_cambio",
         lambda: _normalize_rates(read_table(spark, data_dir, "tipo_cambio_archivos")),
         f"{staging_dir}/tipo_cambio",
@@ -139,35 +141,41 @@ def build_datasets(
     out_dir: str,
     as_of: dt.date | str = E.DEFAULT_AS_OF,
     fmt: str = "parquet",
+    match_missing_customers: bool = False,
+    original_spelling: bool = False,
 ) -> list[tuple[str, int]]:
     """Write the five fraud datasets under ``out_dir/<dataset>``; returns (dataset, rows written).
 
     The alerts are written first and the reports are computed from the written alerts
     (they only need flagged rows), so the enrichment join runs once.  The summary's
-    number of all rows is counted before any join.
+    number of all rows is counted before any join.  ``original_spelling`` heads the
+    year columns with their accented names.
     """
+    spelled = with_original_spelling if original_spelling else lambda df: df
     tx = staged["transacciones"]
     hot = inputs.detect_hot_keys(spark, tx)
     enriched = E.enrich_transactions(
         tx, staged["clientes"], staged["cuentas"], staged["tipo_cambio"], as_of,
         hot_customers=hot["id_cliente"], hot_accounts=hot["num_cuenta"],
+        match_missing_customers=match_missing_customers,
     )
     results = []
     alerts_path = f"{out_dir}/alertas_fraude"
-    results.append(("alertas_fraude", write_counted(E.fraud_alerts(enriched), alerts_path, fmt)))
+    results.append(("alertas_fraude", write_counted(spelled(E.fraud_alerts(enriched)), alerts_path, fmt)))
     if fmt == "csv":
         alerts = read_csv(spark, alerts_path, _alert_schema(enriched))
     else:
-        alerts = spark.read.parquet(alerts_path)
+        alerts = spark.read.parquet(alerts_path).toDF(*schemas.ALERT_COLUMNS)
     alerts = alerts.withColumn("es_fraude_potencial", F.lit(True))
-    results += write_datasets({
+    reports = {
         "fraude_por_categoria": R.fraud_by_category(alerts),
         "fraude_por_canal": R.fraud_by_channel(alerts),
         "fraude_por_mes": R.fraud_by_month(alerts),
         "resumen_general": R.fraud_summary(alerts, E.enriched_row_counts(
-            tx, staged["clientes"], staged["cuentas"], staged["tipo_cambio"])),
-    }, out_dir, fmt)
-    return results
+            tx, staged["clientes"], staged["cuentas"], staged["tipo_cambio"],
+            match_missing_customers=match_missing_customers)),
+    }
+    return results + write_datasets({name: spelled(df) for name, df in reports.items()}, out_dir, fmt)
 
 
 def _alert_schema(enriched: DataFrame) -> T.StructType:
@@ -186,6 +194,24 @@ def transform_staged(
     return spark.createDataFrame(build_datasets(spark, staged, out_dir, as_of, fmt), DATASET_SCHEMA)
 
 
+def transform_exports(spark: SparkSession, export_dir: str, out_dir: str,
+                      as_of: dt.date | str = E.DEFAULT_AS_OF) -> DataFrame:
+    """Build the five datasets from text exports and write them as text; the alerts read back from it.
+
+    ``export_dir`` holds one headed CSV file or folder ``<name>.csv`` for each transform input.  A
+    missing one stops the job before anything is written.  Transactions without a customer id get
+    the customer row without one, if there is such a row.
+    """
+    paths = {name: f"{export_dir}/{name}.csv" for name in TRANSFORM_INPUTS}
+    missing = [name for name, path in paths.items() if not path_exists(spark, path)]
+    if missing:
+        raise FileNotFoundError(f"text exports missing under {export_dir}: {', '.join(missing)}")
+    staged = {name: read_export(spark, path, TRANSFORM_INPUTS[name]) for name, path in paths.items()}
+    build_datasets(spark, staged, out_dir, as_of, "csv", match_missing_customers=True, original_spelling=True)
+    enriched = E.enrich_transactions(*staged.values(), as_of)
+    return read_csv(spark, f"{out_dir}/alertas_fraude", _alert_schema(enriched))
+
+
 def transform_datasets(spark: SparkSession, data_dir: str, as_of: dt.date | str = E.DEFAULT_AS_OF) -> DataFrame:
     """Stage the sources of ``data_dir``, then build and write the five fraud datasets from staging."""
     root = run_dir(spark, data_dir, "transform")

@@ -18,6 +18,12 @@ from pyspark.sql import types as T
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 
+# Cells that stand for a missing value in text exports of other tools.
+MISSING_VALUES = [
+    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
+
 _COMMON = {
     "header": "true",
     "sep": ",",
@@ -64,6 +70,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     return raw.select(*cols)
 
 
+def read_export(spark: SparkSession, path: str, schema: T.StructType, missing: list[str] = MISSING_VALUES) -> DataFrame:
+    """Read headed CSV in which a cell equal to one of ``missing`` is NULL, in text columns too.
+
+    Any other cell that does not fit its declared type is an error.
+    """
+    raw = read_csv(spark, path, T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+    cols = []
+    for f in schema.fields:
+        text = F.col(f.name)
+        value = text.try_cast(f.dataType)
+        wrong = F.raise_error(F.concat(F.lit(f"{f.name} holds a value that is no {f.dataType.simpleString()}: "), text))
+        cell = F.when(text.isNull() | text.isin(missing), None).when(value.isNotNull(), value).otherwise(wrong.cast(f.dataType))
+        cols.append(cell.alias(f.name))
+    return raw.select(*cols)
+
+
 def timestamps_as_dates(schema: T.StructType) -> T.StructType:
     """The same schema with every timestamp column declared as DATE."""
     fields = []

@@ -10,7 +10,10 @@ import os
 import duckdb
 import pyarrow as pa
 
-TABLES = ["transacciones", "clientes", "cuentas", "tarjetas", "pagos", "tipo_cambio_archivos"]
+TABLES = [
+    "transacciones", "clientes", "cuentas", "tarjetas", "pagos", "tipo_cambio_archivos",
+    "customer", "supplier", "part", "orders", "lineitem", "events", "documents",
+]
 
 
 def data_root() -> str:

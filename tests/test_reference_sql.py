@@ -5,10 +5,17 @@ import os
 import pytest
 from oracle import assert_same, duckdb_frame
 
-from pesolens.plans import cards, fraud, load, payments, quality, rates, runs, staging
+from pesolens.plans import cards, fraud, investigation, load, payments, quality, rates, revisions, runs, staging
 from pesolens.streaming import jobs as streams
 
 CASES = {
+    "payments_after_fraud": (investigation.payments_after_fraud, investigation.PAYMENTS_AFTER_FRAUD_SQL),
+    "fraud_case_files": (investigation.fraud_case_files, investigation.FRAUD_CASE_FILES_SQL),
+    "customer_location_jumps": (investigation.customer_location_jumps, investigation.CUSTOMER_LOCATION_JUMPS_SQL),
+    "transaction_velocity_features": (investigation.transaction_velocity_features, investigation.TRANSACTION_VELOCITY_FEATURES_SQL),
+    "fraud_rings": (investigation.fraud_rings, investigation.FRAUD_RINGS_SQL),
+    "customer_identity_matches": (investigation.customer_identity_matches, investigation.CUSTOMER_IDENTITY_MATCHES_SQL),
+    "fraud_report_revisions": (revisions.fraud_report_revisions, revisions.FRAUD_REPORT_REVISIONS_SQL),
     "card_fraud_exposure": (cards.card_fraud_exposure, cards.CARD_FRAUD_EXPOSURE_SQL),
     "enrich_transactions": (fraud.enrich_transactions, fraud.ENRICH_TRANSACTIONS_SQL),
     "fraud_alerts": (fraud.fraud_alerts, fraud.FRAUD_ALERTS_SQL),
