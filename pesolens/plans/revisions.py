@@ -71,7 +71,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, month: str, state_dir: st
         F.coalesce("mas", F.lit(0)).alias("mas"), F.coalesce("importe_mas", zero).alias("importe_mas"),
     )
     # One row per calendar month: small enough to compute once and write twice from the driver.
-    figures = spark.createDataFrame(figures.collect(), figures.schema).coalesce(1)
+    figures = spark.createDataFrame(figures.toArrow()).coalesce(1)
     total, amount = F.col("total_anterior") + F.col("mas"), F.col("importe_anterior") + F.col("importe_mas")
     revised = figures.where((F.col("mas") != 0) | (F.abs("importe_mas") >= SMALLEST_CHANGE)).select(
         F.lit(month).alias("lote"), "anio_mes", "total_anterior", total.alias("total_fraudes"),
