@@ -1,16 +1,18 @@
 """A Katz backoff language model over words, counted and evaluated as partitioned tables.
 
 Words are runs of non-space characters with A-Z lower-cased; every text ends with an end token.
-The most frequent ``VOCABULARY`` words have ids of their own; all other words form one class.
+All words and all runs of up to ``order`` words are counted, however rare they are.
 
-* ``P(w | h) = d(c) c(h, w) / c(h)`` for a pair seen ``c`` times, with Good-Turing discounts ``d``;
-* ``P(w | h) = a(h) P(w)`` otherwise, where ``a(h)`` makes the probabilities after ``h`` sum to 1;
-* a word outside the vocabulary gets its class's probability times its own share in the class,
-  ``(c + 0.5) / (N + 0.5 (V + 1))`` over the class's words, with one share for all unseen words.
+* ``P(w) = (c(w) + 0.5) / (N + 0.5 (V + 1))``, with one share for all unseen words;
+* ``P(w | h) = d(c) c(h, w) / c(h)`` for a run seen ``c`` times, with Good-Turing discounts ``d``;
+* ``P(w | h) = a(h) P(w | h')`` otherwise, where ``h'`` is ``h`` without its first word and ``a(h)``
+  makes the probabilities after ``h`` sum to 1.  An unseen ``h`` has ``a(h) = 1``.
 
-Counts cover all training texts.  A document's score starts as if every pair were unseen, which
-needs only two arrays of vocabulary size; a join with the table of seen pairs and rare words then
-corrects it.  The commonest pairs are broadcast instead, so no key of the join is hot.
+At least half an occurrence of each context is left for words not seen after it.
+
+A text's score is a sum over its runs: each adds its backoff weight as a context, and, if it was
+seen, what that changes against backing off.  So one join with the tables of the model scores all
+runs, whatever their length.  The commonest runs are broadcast instead, which changes no score.
 
 Null texts count as empty and consist of the end token.  Rows with equal ids are scored together.
 """
@@ -19,7 +21,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,31 +30,81 @@ from pyspark.sql import functions as F
 from pesolens.llm.storage import written
 from pesolens.llm.word_arrays import mix, slices, split_words
 
-VOCABULARY = 1 << 16
-COMMON_PAIRS = 1 << 18
+ORDER = 3
+COMMON_RUNS = 1 << 18
 # Counts above this are trusted as they are.
 TRUSTED = 5
-_SHIFT = 20
-# Stands for the end of a text among the word hashes.
-END_HASH = int(mix(np.array([0xE0D], np.uint64)).view(np.int64)[0])
+# Stand for the two ends of a text among the word hashes.
+BEGIN_HASH, END_HASH = mix(np.array([0xBE6, 0xE0D], np.uint64)).view(np.int64).tolist()
+_PRIMES = [
+    np.uint64(p)
+    for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+]
+
+
+def _turned(x: np.ndarray, bits: int) -> np.ndarray:
+    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
 
+def joined_hash(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hash of a run from those of the run without its last and without its first word.
 
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with an end token after each row, and where each row begins."""
+    The same as Spark's ``xxhash64(context, suffix)``.
+    """
+    p1, p2, p3, p4, p5 = _PRIMES
+    out = np.full(len(context), 42, np.uint64)
+    for part in (context, suffix):
+        out += p5 + np.uint64(8)
+        out ^= _turned(part.view(np.uint64) * p2, 31) * p1
+        out = _turned(out, 27) * p1 + p4
+        out = (out ^ (out >> np.uint64(33))) * p2
+        out = (out ^ (out >> np.uint64(29))) * p3
+        out ^= out >> np.uint64(32)
+    return out.view(np.int64)
+
+
+def _runs(column: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the runs of 1 to ``order`` tokens that end at each token, its row and its place there.
+
+    Place 0 is the beginning of a text; a run of ``n`` tokens can end at place ``n - 1`` or later.
+    """
     words = split_words(column)
-    hashes = np.insert(words.hashes().view(np.int64), words.rows[1:], END_HASH)
-    return hashes, words.rows + np.arange(len(words.rows))
+    ends = np.stack([words.rows[:-1], words.rows[1:]], axis=1).ravel()
+    tokens = np.insert(words.hashes().view(np.int64), ends, np.tile([BEGIN_HASH, END_HASH], len(column)))
+    sizes = np.diff(words.rows) + 2
+    runs = [tokens]
+    for _ in range(order - 1):
+        runs.append(joined_hash(np.roll(runs[-1], 1), runs[-1]))
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return runs, np.repeat(np.arange(len(column)), sizes), place
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each token occurs in the column ``text``: ``word`` (a hash), ``count``."""
+    """How often each token occurs in the column ``text``: ``key`` (a hash), ``count``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 8 << 20):
-            words, counts = np.unique(_tokens(batch.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "count"])
+            (tokens,), _, place = _runs(batch.column(0), 1)
+            words, counts = np.unique(tokens[place > 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["key", "count"])
 
-    return texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    return texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def run_counts(texts: DataFrame, length: int) -> DataFrame:
+    """How often each run of ``length`` tokens occurs: ``context, suffix, count``."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 8 << 20):
+            runs, _, place = _runs(batch.column(0), length)
+            last = np.flatnonzero(place >= length - 1)
+            _, first, counts = np.unique(runs[-1][last], return_index=True, return_counts=True)
+            at = last[first]
+            columns = [pa.array(runs[-2][at - 1]), pa.array(runs[-2][at]), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["context", "suffix", "count"])
+
+    found = texts.mapInArrow(count, "context long, suffix long, count long")
+    return found.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
 
 
 def discounts(counts_of_counts: dict[int, int], trusted: int = TRUSTED) -> np.ndarray:
@@ -72,131 +123,27 @@ def discounts(counts_of_counts: dict[int, int], trusted: int = TRUSTED) -> np.nd
     return out
 
 
-@dataclass
-class Vocabulary:
-    """Frequent words by hash, in order, with their counts and the totals of the corpus."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    types: int
-
-    @property
-    def rare(self) -> int:
-        """Id of the class of all other words."""
-        return len(self.words)
-
-    @property
-    def begin(self) -> int:
-        """Id of the context at the start of a text."""
-        return len(self.words) + 1
+def backoff(texts: DataFrame, length: int, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Weights of all contexts of ``length - 1`` tokens, and all runs of ``length`` tokens.
 
-    @property
-    def rare_total(self) -> float:
-        """Denominator of the shares within the class of other words."""
-        return self.tokens - int(self.counts.sum()) + 0.5 * (self.types - len(self.words) + 1)
-
-    def log_unigrams(self) -> np.ndarray:
-        """log10 P(w) of each id; the class of other words keeps at least half an occurrence."""
-        counts = np.append(self.counts, max(0.5, self.tokens - self.counts.sum())).astype(float)
-        return np.log10(counts / counts.sum())
-
-    def ids(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, self.rare)
-
-    def pairs(self, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """(context, word) of each token as one integer."""
-        before = np.concatenate([[self.begin], ids[:-1]])
-        before[rows[:-1]] = self.begin
-        return (before << _SHIFT) | ids
-
-
-def vocabulary(counts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """The ``size`` most frequent words; ties go to the smaller hash."""
-    tokens, types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(size).toArrow().sort_by("word")
-    return Vocabulary(top["word"].to_numpy(), top["count"].to_numpy(), tokens, types)
-
-
-def pair_counts(texts: DataFrame, known: Vocabulary) -> DataFrame:
-    """How often each pair of consecutive tokens occurs: ``pair``, ``count``."""
-    shared = texts.sparkSession.sparkContext.broadcast(known)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
-            hashes, rows = _tokens(batch.column(0))
-            pairs, counts = np.unique(shared.value.pairs(shared.value.ids(hashes), rows), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
-
-    return texts.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-
-
-@dataclass
-class Backoff:
-    """What every task needs of the model: discounts, context totals and backoff weights."""
-
-    vocabulary: Vocabulary
-    discounts: np.ndarray
-    totals: np.ndarray
-    log_backoff: np.ndarray
-    log_unigrams: np.ndarray
-
-    def corrections(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """What a seen pair adds to the score it would have as an unseen one."""
-        context, word = pairs >> _SHIFT, pairs & ((1 << _SHIFT) - 1)
-        factor = self.discounts[np.minimum(counts, TRUSTED)] * (counts <= TRUSTED) + (counts > TRUSTED)
-        seen = np.log10(factor * counts / self.totals[context])
-        return seen - self.log_backoff[context] - self.log_unigrams[word]
-
-
-def backoff(pairs: DataFrame, known: Vocabulary) -> Backoff:
-    """Exactly normalised backoff weights of all contexts."""
-    few = pairs.filter(F.col("count") <= TRUSTED + 1).groupBy("count").agg(F.count("*").alias("n")).collect()
-    factors = discounts({r["count"]: r["n"] for r in few})
-    unigrams, contexts = known.log_unigrams(), len(known.words) + 2
-    chances = 10**unigrams
-
-    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, kept, seen = np.zeros((3, contexts))
-        pending: list[pa.RecordBatch] = []
-
-        def add() -> None:
-            table = pa.Table.from_batches(pending)
-            keys, counts = table["pair"].to_numpy(), table["count"].to_numpy()
-            context = keys >> _SHIFT
-            factor = np.where(counts <= TRUSTED, factors[np.minimum(counts, TRUSTED)], 1.0)
-            total[:] += np.bincount(context, counts, contexts)
-            kept[:] += np.bincount(context, factor * counts, contexts)
-            seen[:] += np.bincount(context, chances[keys & ((1 << _SHIFT) - 1)], contexts)
-            pending.clear()
-
-        for batch in batches:
-            pending.append(batch)
-            if len(pending) == 50:
-                add()
-        if pending:
-            add()
-        at = np.flatnonzero(total)
-        columns = [pa.array(at), *(pa.array(x[at]) for x in (total, kept, seen))]
-        yield pa.RecordBatch.from_arrays(columns, ["context", "total", "kept", "seen"])
-
-    rows = (
-        pairs.mapInArrow(sums, "context long, total double, kept double, seen double")
-        .groupBy("context")
-        .agg(*[F.sum(c).alias(c) for c in ("total", "kept", "seen")])
-        .toArrow()
-    )
-    at = rows["context"].to_numpy()
-    totals, log_backoff = np.ones(contexts), np.zeros(contexts)
-    total, kept, seen = (rows[c].to_numpy() for c in ("total", "kept", "seen"))
-    totals[at] = total
-    left, free = 1 - kept / total, 1 - seen
-    # A context followed by every word of the vocabulary has nothing to back off to.
-    log_backoff[at] = np.log10(np.maximum(left, 1e-12) / np.maximum(free, 1e-12))
-    return Backoff(known, factors, totals, log_backoff, unigrams)
+    ``shorter`` has the probability ``chance`` of each run (``key``) that is one token shorter.  The
+    contexts have ``key, count, value`` (log10 of the backoff weight), the runs also their ``chance``,
+    and as ``value`` what they add to the log10 probability that backing off would give.
+    """
+    lower = shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("lower"))
+    runs = written(run_counts(texts, length).join(lower, "suffix"), "run-counts")
+    few = runs.filter(F.col("count") <= TRUSTED + 1).groupBy("count").agg(F.count("*").alias("n")).collect()
+    factors = F.array(*map(F.lit, discounts({r["count"]: r["n"] for r in few}).tolist()))
+    kept = F.col("count") * F.coalesce(F.get(factors, F.col("count").cast("int")), F.lit(1.0))
+    sums = runs.groupBy("context").agg(F.sum("count").alias("count"), F.sum(kept).alias("kept"), F.sum("lower").alias("seen"))
+    total = F.greatest(F.col("count").cast("double"), F.col("kept") + 0.5)
+    left, free = 1 - F.col("kept") / F.col("total"), F.greatest(1 - F.col("seen"), F.lit(1e-12))
+    contexts = sums.withColumn("total", total).select("context", "count", "total", F.log10(left / free).alias("weight"))
+    contexts = written(contexts, "backoff-weights")
+    chance = runs.join(contexts.drop("count"), "context").withColumn("chance", kept / F.col("total"))
+    value = F.log10(F.col("chance") / F.col("lower")) - F.col("weight")
+    seen = chance.select(F.xxhash64("context", "suffix").alias("key"), "count", "chance", value.alias("value"))
+    return contexts.select(F.col("context").alias("key"), "count", F.col("weight").alias("value")), written(seen, "seen-runs")
 
 
 def score_texts(
@@ -204,8 +151,8 @@ def score_texts(
     training: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    vocabulary_size: int = VOCABULARY,
-    common_pairs: int = COMMON_PAIRS,
+    order: int = ORDER,
+    common_runs: int = COMMON_RUNS,
 ) -> DataFrame:
     """Learn from the texts of ``training`` and score those of ``docs``.
 
@@ -213,86 +160,67 @@ def score_texts(
     token, those seen in training, the number of training tokens, the log10 probability under
     add-half unigrams, and that under the backoff model.
     """
-    context = docs.sparkSession.sparkContext
     texts = training.select(F.col(text_col).alias("text"))
     words = written(word_counts(texts), "word-counts")
-    known = vocabulary(words, vocabulary_size)
-    pairs = written(pair_counts(texts, known), "pair-counts")
-    model = context.broadcast(backoff(pairs, known))
-    top = pairs.orderBy(F.desc("count"), "pair").limit(common_pairs).toArrow().sort_by("pair")
-    common = context.broadcast((top["pair"].to_numpy(), top["count"].to_numpy()))
-    base_total = known.tokens + 0.5 * (known.types + 1)
+    tokens, types = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    base_total = tokens + 0.5 * (types + 1)
+    unseen = math.log10(0.5 / base_total)
+
+    shorter = words.withColumn("chance", (F.col("count") + 0.5) / base_total)
+    # Only words have a base: what a known word adds to the base score of an unseen one.
+    none = F.lit(None).cast("double")
+    table = shorter.select("key", "count", (F.log10("chance") - unseen).alias("base"), none.alias("value"))
+    for length in range(2, order + 1):
+        contexts, shorter = backoff(texts, length, shorter)
+        for part in (contexts, shorter):
+            table = table.unionByName(part.select("key", "count", none.alias("base"), "value"))
+
+    often = table.orderBy(F.desc("count"), "key").limit(common_runs).select("key").distinct()
+    often = table.join(F.broadcast(often), "key").groupBy("key")
+    top = often.agg(F.count("base").alias("known"), *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("base", "value")])
+    top = top.toArrow().sort_by("key")
+    common = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in top.columns])
+    own = pa.struct([("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("value", pa.float64())])
 
     def start(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, v = model.value, model.value.vocabulary
-        often, often_counts = common.value
-        often_values = m.corrections(often, often_counts)
-        own_base = np.append(np.log10((v.counts + 0.5) / base_total), math.log10(0.5 / base_total))
-        own_score = m.log_unigrams + np.append(np.zeros(v.rare), math.log10(0.5 / v.rare_total))
+        keys, *values = common.value
         for batch in slices(batches, "text"):
-            hashes, rows = _tokens(batch.column(1))
-            ids = v.ids(hashes)
-            keys, begins, n = v.pairs(ids, rows), rows[:-1], batch.num_rows
-            score = m.log_backoff[keys >> _SHIFT] + own_score[ids]
-            if len(often):
-                at = np.minimum(np.searchsorted(often, keys), len(often) - 1)
-                found = often[at] == keys
-                score += np.where(found, often_values[at], 0)
-            else:
-                found = np.zeros(len(keys), bool)
-            doc = np.asarray(batch.column(0))
-            row = np.repeat(np.arange(n), np.diff(rows))
-            rare, open_pairs = ids == v.rare, ~found
-            # One row with the sums of each document, then what the tables still have to say.
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(doc), pa.array(mix(doc.astype(np.uint64)).view(np.int64)), pa.array(np.full(n, 2, np.int8)),
-                    pa.array(np.diff(rows)), pa.array(np.add.reduceat((~rare).astype(np.int64), begins)),
-                    pa.array(np.add.reduceat(own_base[ids], begins)), pa.array(np.add.reduceat(score, begins)),
-                ],
-                schema=kind,
-            )
-            for sort, which, key in ((0, rare, hashes), (1, open_pairs, keys)):
-                if count := int(which.sum()):
-                    zero = pa.array(np.zeros(count, np.int64))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(doc[row[which]]), pa.array(key[which]), pa.array(np.full(count, sort, np.int8)),
-                            zero, zero, pa.array(np.zeros(count)), pa.array(np.zeros(count)),
-                        ],
-                        schema=kind,
-                    )
-
-    kind = pa.schema(
-        [
-            ("id", pa.int64()), ("key", pa.int64()), ("sort", pa.int8()), ("tokens", pa.int64()),
-            ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-        ]
-    )
-
-    def correct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = model.value.corrections(*(np.asarray(c) for c in batch.columns))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], ["key", "value"])
+            n = batch.num_rows
+            runs, row, place = _runs(batch.column(1), order)
+            sums, missing = np.zeros((3, n)), []
+            for length, hashes in enumerate(runs, 1):
+                at = np.flatnonzero(place >= length - 1)
+                if len(keys):
+                    near = np.minimum(np.searchsorted(keys, hashes[at]), len(keys) - 1)
+                    found = keys[near] == hashes[at]
+                    for total, value in zip(sums, values, strict=True):
+                        total += np.bincount(row[at[found]], value[near[found]], n)
+                    at = at[~found]
+                missing.append((row[at], hashes[at]))
+            # One row with the sums of each document, then the runs that the tables have to tell about.
+            sizes = np.bincount(row, minlength=n) - 1
+            parts = [sizes, sums[0].astype(np.int64), sizes * unseen + sums[1], sums[2]]
+            sums_of = pa.StructArray.from_arrays([pa.array(p) for p in parts], fields=list(own))
+            places = mix(row[place == 0].astype(np.uint64) + runs[0][place == 1].view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(places), sums_of], ["id", "key", "own"])
+            rows, hashes = (np.concatenate(x) for x in zip(*missing, strict=True))
+            if len(rows):
+                ids = batch.column(0).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes), pa.nulls(len(rows), own)], ["id", "key", "own"])
 
-    rare_words = words.select(
-        F.col("word").alias("key"), (F.log10(F.col("count") + 0.5) - math.log10(0.5)).alias("value"), F.lit(0).alias("sort")
-    )
-    seen_pairs = pairs.mapInArrow(correct, "key long, value double").withColumn("sort", F.lit(1))
-    table = rare_words.unionByName(seen_pairs)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        start, "id long, key long, sort byte, tokens long, known long, base double, score double"
+        start, "id long, key long, own struct<tokens: long, known: long, base: double, value: double>"
     )
-    value, is_word = F.coalesce("value", F.lit(0.0)), F.col("sort") == 0
+    base = F.sum("own.base") + F.coalesce(F.sum("base"), F.lit(0.0))
     return (
-        rows.join(table, ["key", "sort"], "left")
+        rows.join(table.drop("count"), "key", "left")
         .groupBy("id")
         .agg(
-            F.sum("tokens").alias("n_tokens"),
-            (F.sum("known") + F.count(F.when(is_word, F.col("value")))).alias("n_known"),
-            F.lit(known.tokens).cast("long").alias("train_tokens"),
-            (F.sum("base") + F.sum(F.when(is_word, value).otherwise(0.0))).alias("base_score"),
-            (F.sum("score") + F.sum(value)).alias("score"),
+            F.sum("own.tokens").alias("n_tokens"),
+            (F.sum("own.known") + F.count("base")).alias("n_known"),
+            F.lit(tokens).cast("long").alias("train_tokens"),
+            base.alias("base_score"),
+            (base + F.sum("own.value") + F.coalesce(F.sum("value"), F.lit(0.0))).alias("score"),
         )
         .withColumnRenamed("id", id_col)
     )
