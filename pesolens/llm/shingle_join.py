@@ -9,7 +9,8 @@ gives three filters, each cheaper than comparing the sets:
 2. Shingles are hashed into ``GROUPS`` groups, and a document becomes the point of its group
    counts.  The overlap of two sets is at most the sum of the smaller coordinates of their points.
    Each block is searched with an R-tree over these points: a page of points is opened only if the
-   bound holds for its upper corner.
+   bound holds for its upper corner.  A large block is cut into pieces, and every two pieces meet in
+   a search of their own, so no task holds a whole large block.
 3. The pairs that are left are verified on their shingle sets.
 
 Only links between documents that are not connected yet matter for the result.  So each document
@@ -34,6 +35,10 @@ from pesolens.operators.components import connected_components
 
 GROUPS = 64
 PAGE = 32
+# Documents of a block that are searched together; a larger block is cut into pieces of about this size.
+PIECE_ROWS = 1024
+# Candidate pairs held at a time.
+PAIRS_HELD = 100_000
 # A shingle in at least this many documents is frequent; so many frequent ones are told to all tasks.
 FREQUENT = 32
 FREQUENT_LISTED = 500_000
@@ -150,16 +155,34 @@ def _small_blocks(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.
             yield (base + first).ravel(), (base + second).ravel()
 
 
+def meetings(blocks: DataFrame, piece_rows: int) -> DataFrame:
+    """Rows of ``blocks`` once for each search they take part in: ``meeting`` and ``side`` are added.
+
+    A block of up to ``piece_rows`` documents is one meeting.  Of a larger one, each piece has a
+    meeting of its own (side 0) and one with each other piece, where only documents of different
+    sides (1 and 2) are compared.  So every two documents of a block are compared once.
+    """
+    large = blocks.groupBy("shingle").agg(F.count("*").alias("n")).filter(F.col("n") > piece_rows)
+    pieces = large.select("shingle", F.ceil(F.col("n") / piece_rows).alias("pieces"))
+    rows = blocks.join(pieces, "shingle", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
+    rows = rows.withColumn("piece", F.pmod(F.xxhash64("id"), "pieces"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
+    side = F.when(F.col("piece") == F.col("other"), 0).when(F.col("piece") < F.col("other"), 1).otherwise(2)
+    meeting = F.xxhash64("shingle", F.least("piece", "other"), F.greatest("piece", "other"))
+    return rows.select(*blocks.columns, meeting.alias("meeting"), side.alias("side"))
+
+
 def _near_pairs(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Positions of unconnected documents of a block that may be similar, and bounds of their overlaps."""
-    keys, sizes, groups = (table[c].to_numpy() for c in ("shingle", "size", "component"))
+    """Positions of unconnected documents of a meeting that may be similar, and bounds of their overlaps."""
+    keys, sizes, groups, sides = (table[c].to_numpy() for c in ("meeting", "size", "component", "side"))
     points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
     edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
     starts, lengths = edges[:-1], np.diff(edges)
     small = (lengths > 1) & (lengths <= PAGE)
     for i, j in _small_blocks(starts[small], lengths[small]):
         low, high = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
-        fits = np.flatnonzero((groups[i] != groups[j]) & (100 * low >= percent * high))
+        apart = (groups[i] != groups[j]) & ((sides[i] == 0) | (sides[i] != sides[j]))
+        fits = np.flatnonzero(apart & (100 * low >= percent * high))
         i, j = i[fits], j[fits]
         bounds = np.minimum(points[i], points[j]).sum(axis=1)
         good = bounds >= needed_overlap(sizes[i] + sizes[j], percent)
@@ -170,9 +193,23 @@ def _near_pairs(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.
         for i in range(length):
             near, bounds = tree.search(i)
             other = (near < i) & (groups[own][near] != groups[start + i])
+            other &= (sides[start + i] == 0) | (sides[own][near] != sides[start + i])
             yield np.full(other.sum(), start + i), start + near[other], bounds[other]
 
 
+def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """The same pairs, about ``PAIRS_HELD`` at a time."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part[0])
+        if count >= PAIRS_HELD:
+            yield [np.concatenate(c) for c in zip(*held, strict=True)]
+            held, count = [], 0
+    if count:
+        yield [np.concatenate(c) for c in zip(*held, strict=True)]
+
+
 def candidate_pairs(blocks: DataFrame, percent: int, pick: str) -> DataFrame:
     """Pairs ``a, b`` of unconnected documents in a common block that may be similar.
 
@@ -182,42 +219,50 @@ def candidate_pairs(blocks: DataFrame, percent: int, pick: str) -> DataFrame:
     """
     kind = pa.schema([("id", pa.int64()), ("partner", pa.int64()), ("distance", pa.float64())])
 
-    def pairs(table: pa.Table) -> pa.RecordBatch:
+    def batch_of(*columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, kind, strict=True)], schema=kind)
+
+    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
         ids, sizes = table["id"].to_numpy(), table["size"].to_numpy()
-        found = [(ids[i], ids[j], -bounds / (sizes[i] + sizes[j])) for i, j, bounds in _near_pairs(table, percent)]
-        left, right, distance = (np.concatenate(c) for c in zip(*found, strict=True)) if found else np.zeros((3, 0))
+        # The best partner of each row so far; the best of all meetings is found by grouping.
+        nearest, partner = np.full(len(ids), np.inf), np.zeros(len(ids), np.int64)
+        for i, j, bounds in _gathered(_near_pairs(table, percent)):
+            distance = -bounds / (sizes[i] + sizes[j])
+            if pick == "every":
+                yield batch_of(ids[i], ids[j], distance)
+                continue
+            at, other = np.concatenate([i, j]), ids[np.concatenate([j, i])]
+            distance = np.tile(distance, 2) if pick == "closest" else other.astype(float)
+            order = np.lexsort((other, distance, at))
+            best = order[np.diff(at[order], prepend=-1) != 0]
+            at, other, distance = at[best], other[best], distance[best]
+            better = (distance < nearest[at]) | ((distance == nearest[at]) & (other < partner[at]))
+            nearest[at[better]], partner[at[better]] = distance[better], other[better]
         if pick != "every":
-            left, right = np.concatenate([left, right]), np.concatenate([right, left])
-            distance = np.tile(distance, 2) if pick == "closest" else right.astype(float)
-            # One partner for each document here; the best of all blocks is found by grouping.
-            order = np.lexsort((right, distance, left))
-            best = order[np.diff(left[order], prepend=left[order][:1] - 1) != 0]
-            left, right, distance = left[best], right[best], distance[best]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t.type) for c, t in zip((left.astype(np.int64), right.astype(np.int64), distance), kind, strict=True)],
-            schema=kind,
-        )
+            found = np.flatnonzero(nearest < np.inf)
+            yield batch_of(ids[found], partner[found], nearest[found])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.RecordBatch] = []
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            # The last block of a batch may go on in the next one.
+            # The last meeting of a batch may go on in the next one.
             cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
             if cut:
-                yield pairs(pa.Table.from_batches([*kept, batch.slice(0, cut)]))
+                yield from pairs(pa.Table.from_batches([*kept, batch.slice(0, cut)]))
                 kept = []
             elif kept and len(keys) and kept[-1].column(0)[-1].as_py() != keys[0]:
-                yield pairs(pa.Table.from_batches(kept))
+                yield from pairs(pa.Table.from_batches(kept))
                 kept = []
             kept.append(batch.slice(cut))
         if kept:
-            yield pairs(pa.Table.from_batches(kept))
+            yield from pairs(pa.Table.from_batches(kept))
 
     found = (
-        blocks.select("shingle", "id", "size", "component", "point")
-        .repartition("shingle")
-        .sortWithinPartitions("shingle")
+        meetings(blocks, PIECE_ROWS)
+        .select("meeting", "side", "id", "size", "component", "point")
+        .repartition("meeting")
+        .sortWithinPartitions("meeting")
         .mapInArrow(search, "id long, partner long, distance double")
     )
     if pick != "every":
