@@ -141,6 +141,10 @@ def find_contamination(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     windows = written(benchmark_windows(benchmark, item_col, item_text_col, n), "benchmark-windows")
     parts = max(1, -(-windows.count() // broadcast_windows))
+    if parts > 1:
+        # The scans of a document row are put together by a key of its own, as ids may be null or repeated.
+        keyed = written(texts.withColumn("row", F.monotonically_increasing_id()), "keyed-texts")
+        texts = keyed.select(F.col("row").alias("id"), "text")
     scans = [
         _scan_documents(texts, windows.filter(F.pmod("hash", F.lit(parts)) == k).toArrow()) for k in range(parts)
     ]
@@ -153,6 +157,7 @@ def find_contamination(
             F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         )
+        found = found.withColumnRenamed("id", "row").join(keyed.select("row", "id"), "row")
     hit_words = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"] - 1)))
     return found.select(
         F.col("id").alias(id_col),
