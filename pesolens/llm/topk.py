@@ -8,7 +8,7 @@ reach lies below the k-th best one.
 
 Vectors that are null or hold null or non-finite components take no part.  All others must have
 one length; ties go to the smaller id; repeated ids are separate candidates, except for a query
-with that id.
+with that id.  Repeated query rows each get their own matches.
 """
 
 from __future__ import annotations
@@ -88,7 +88,8 @@ def search(
     with the query's own id is left out.
     """
     rows = written(_integers(candidates, id_col, vector_col, scale), "integer-vectors")
-    asked = written(_integers(queries, id_col, vector_col, scale), "query-vectors")
+    asked = _integers(queries, id_col, vector_col, scale).withColumn("row", F.monotonically_increasing_id())
+    asked = written(asked, "query-vectors")
     blocks, groups = max(1, -(-rows.count() // block_rows)), max(1, -(-asked.count() // QUERY_ROWS))
     place = F.xxhash64("id", "vector")
 
@@ -103,13 +104,14 @@ def search(
         found = []
         if len(asked) and len(known):
             lists = SortedLists(known["id"].to_numpy(), np.stack(known["vector"]))
-            for query_id, query in zip(asked["id"], asked["vector"], strict=True):
+            for row, query_id, query in zip(asked["row"], asked["id"], asked["vector"], strict=True):
                 ids, scores = lists.search(query_id, np.asarray(query, np.int64), k)
-                found.append(pd.DataFrame({"query_id": query_id, "id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
+                found.append(pd.DataFrame({"row": row, "query_id": query_id, "id": ids, "score": scores}))
+        none = {"row": [], "query_id": [], "id": [], "score": []}
+        return pd.concat(found) if found else pd.DataFrame(none, dtype="int64")
 
-    near = left.cogroup(right).applyInPandas(meet, "query_id long, id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    near = left.cogroup(right).applyInPandas(meet, "row long, query_id long, id long, score long")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "id")
     return (
         near.withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)

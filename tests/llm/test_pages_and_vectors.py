@@ -52,3 +52,10 @@ def test_components_of_chains_and_stars(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     expected = {i: 0 for i in range(41)} | {i: 100 for i in range(100, 150)} | {199: 199, 200: 199}
     assert sorted(map(tuple, found)) == sorted(expected.items())
+
+
+def test_repeated_queries_find_all_their_neighbours(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, embedding array<double>")
+    asked = table.filter("vec_id = 3")
+    found = topk.search(asked.union(asked), table, block_rows=7).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(k, 20 - k) for k in range(1, 6) for _ in range(2)]
