@@ -7,7 +7,8 @@ value that many owners have is a copied example, one that few owners have may be
 candidates count as findings only if they are specific to few owners.
 
 Positions are code points, the end exclusive.  Null texts count as empty.  Null owners and
-repositories are one owner and one repository.  Rows with equal ids are reported together.
+repositories are one owner and one repository.  Rows with equal ids are reported together,
+and so are rows without an id.
 """
 
 from __future__ import annotations
@@ -133,7 +134,8 @@ def find_credentials(
     per_doc = kept.groupBy("id").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
     none = found.filter(F.size("candidates") == 0).select("id")
     dropped = found.filter(F.size("candidates") > 0).select("id").distinct()
-    with_any = dropped.join(per_doc, "id", "left")
+    same = F.col("id").eqNullSafe(F.col("_id"))
+    with_any = dropped.join(per_doc.withColumnRenamed("id", "_id"), same, "left").drop("_id")
     kind = per_doc.schema["findings"].dataType
     return with_any.unionByName(none.withColumn("findings", F.lit(None).cast(kind))).select(
         F.col("id").alias(id_col), F.coalesce("findings", F.array().cast(kind)).alias("findings")
