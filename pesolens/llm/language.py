@@ -118,7 +118,9 @@ def _sparse_rows(sample: DataFrame) -> pa.Table:
 def fit(labelled: DataFrame, text_col: str, label_col: str, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from the rows of ``labelled`` with a text and a label."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).dropna()
-    per_label = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    # Copies of a text are drawn together and then count once, so the shares follow the distinct texts.
+    distinct = rows.select("label", F.xxhash64("text")).distinct()
+    per_label = {r["label"]: r["count"] for r in distinct.groupBy("label").count().collect()}
     languages = sorted(per_label)
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), 1.0)
