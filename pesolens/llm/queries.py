@@ -19,7 +19,7 @@ from pesolens.llm import (
     token_blocks,
     topk,
 )
-from pesolens.llm.storage import new_folder
+from pesolens.llm.storage import new_folder, written
 from pesolens.sources.tables import table_path
 
 
@@ -132,13 +132,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality and toxicity of every document; ``keep`` tells good documents that are not toxic."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    good = quality.rate_documents(docs, labels)
-    toxic = quality.rate_documents(docs, labels, label_col="toxic")
-    toxic = toxic.select("doc_id", F.col("posterior").alias("toxicity"))
+    # Both ratings of a document row are joined by a key of its own, as ids may be null or repeated.
+    docs = docs.select("doc_id", "text", "source", "lang", F.monotonically_increasing_id().alias("row"))
+    docs = written(docs, "keyed-documents")
+    labels = labels.join(docs.select("doc_id", "row"), "doc_id").select("row", "quality", "toxic")
+    good = quality.rate_documents(docs, labels, "row").withColumnRenamed("posterior", "quality")
+    toxic = quality.rate_documents(docs, labels, "row", label_col="toxic")
+    toxic = toxic.select("row", F.col("posterior").alias("toxicity"))
     keep = (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5)
-    return (
-        good.withColumnRenamed("posterior", "quality").join(toxic, "doc_id").withColumn("keep", keep)
-    )
+    rated = docs.select("row", "doc_id").join(good, "row").join(toxic, "row")
+    return rated.drop("row").withColumn("keep", keep)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
