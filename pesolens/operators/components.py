@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pesolens.sources.work_tables import written
+from pesolens.sources.work_tables import drop, written
 
 
 def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if seen == state or not seen[0]:
             break
         state = seen
-        now = written(_to_smallest(_to_smallest(now, True), False), "edges")
+        before, now = now, written(_to_smallest(_to_smallest(now, True), False), "edges")
+        drop(before)
     nodes = now.select(F.col("a").alias("id"), F.col("b").alias("component"))
     roots = now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return nodes.unionByName(roots)
