@@ -1,7 +1,7 @@
 """Link documents whose sets of word shingles overlap, exactly.
 
 The Jaccard similarity of two sets can only reach the threshold if their overlap is large, which
-gives three filters, each cheaper than comparing the sets:
+gives filters, each cheaper than comparing the sets:
 
 1. With the shingles of all documents in one order, similar sets share one of their first few.
    Documents with a common early shingle form a block.  Shingles that many documents have come
@@ -11,7 +11,13 @@ gives three filters, each cheaper than comparing the sets:
    Each block is searched with an R-tree over these points: a page of points is opened only if the
    bound holds for its upper corner.  A large block is cut into pieces, and every two pieces meet in
    a search of their own, so no task holds a whole large block.
-3. The pairs that are left are verified on their shingle sets.
+3. Every set has a bit map with at least as many bits as shingles.  A bit that only one of two maps has
+   stands for a shingle that only one set has, which tells most long texts apart.
+4. The pairs that are left are verified on their shingle sets, made anew from the texts, which take half
+   the room.
+
+In the last two steps, pairs with a common document meet around it, so its data moves once and not once
+a pair.
 
 Only links between documents that are not connected yet matter for the result.  So each document
 first tries its closest partners, and the search for further pairs skips those already connected.
@@ -22,7 +28,7 @@ Rows with equal ids count as one document.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +38,7 @@ from pyspark.sql import functions as F
 from pesolens.llm.storage import written
 from pesolens.llm.word_arrays import mix, ngrams, slices, split_words
 from pesolens.operators.components import connected_components
+from pesolens.sources.work_tables import drop
 
 GROUPS = 64
 PAGE = 32
@@ -39,6 +46,8 @@ PAGE = 32
 PIECE_ROWS = 1024
 # Candidate pairs held at a time.
 PAIRS_HELD = 100_000
+# Pairs around one document that are verified together.
+PAIRS_TOGETHER = 2000
 # A shingle in at least this many documents is frequent; so many frequent ones are told to all tasks.
 FREQUENT = 32
 FREQUENT_LISTED = 500_000
@@ -62,6 +71,45 @@ def needed_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * sizes // (100 + percent))
 
 
+def packed_points(counts: np.ndarray) -> list[bytes]:
+    """Group counts in one byte each, rounded up in the unit that the first four bytes give.
+
+    Rounding up keeps a sum of smaller coordinates from falling below the true overlap.
+    """
+    units = -(-counts.max(axis=1, initial=1) // 255)
+    rounded = -(-counts // units[:, None])
+    return [u.tobytes() + c.tobytes() for u, c in zip(units.astype("<u4"), rounded.astype(np.uint8), strict=True)]
+
+
+def unpacked_points(points: list[bytes]) -> np.ndarray:
+    rows = np.frombuffer(b"".join(points), np.uint8).reshape(-1, GROUPS + 4)
+    units = np.ascontiguousarray(rows[:, :4]).view("<u4").astype(np.int32)
+    return rows[:, 4:] * units
+
+
+def bit_map(shingles: np.ndarray) -> bytes:
+    """The size of a set and a map with a bit for each remainder of its shingles, a power of two of them."""
+    bits = np.zeros(max(64, 1 << max(0, len(shingles) - 1).bit_length()), bool)
+    bits[shingles.view(np.uint64) & np.uint64(len(bits) - 1)] = True
+    return np.int64(len(shingles)).tobytes() + np.packbits(bits, bitorder="little").tobytes()
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two bit maps (as unsigned 64-bit words, the size first) leave room for the needed overlap."""
+    (size_a, a), (size_b, b) = (int(a[0]), a[1:]), (int(b[0]), b[1:])
+    words = min(len(a), len(b))
+    # A larger map is folded: its remainders are taken again.
+    a, b = (np.bitwise_or.reduce(x.reshape(-1, words), axis=0) for x in (a, b))
+    only_a, only_b = int(np.bitwise_count(a & ~b).sum()), int(np.bitwise_count(b & ~a).sum())
+    return min(size_a - only_a, size_b - only_b) >= needed_overlap(size_a + size_b, percent)
+
+
+def is_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets are similar enough."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def frequent_shingles(texts: DataFrame, words: int) -> pa.Table:
     """The commonest shingles with their counts; each part of the data reports those it has repeatedly."""
 
@@ -77,7 +125,7 @@ def frequent_shingles(texts: DataFrame, words: int) -> pa.Table:
 
 
 def sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: ``id, size, set_id`` (a digest of the set), its early shingles and its point."""
+    """Per document: ``id, size, set_id`` (a digest of the set), its early shingles, its point and its bit map."""
     frequent = frequent_shingles(texts, words)
     order = np.lexsort((frequent["shingle"].to_numpy(), frequent["count"].to_numpy()))
     ranks = np.empty(len(order), np.int64)
@@ -89,7 +137,7 @@ def sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
         gate = np.zeros(1 << 22, bool)
         gate[known.view(np.uint64) >> np.uint64(42)] = True
         for batch in slices(batches, "text"):
-            sizes, digests, early, points = [], [], [], []
+            sizes, digests, early, points, maps = [], [], [], [], []
             for own in shingle_sets(batch.column(1), words):
                 plain = own.view(np.uint64)
                 sizes.append(len(own))
@@ -107,16 +155,18 @@ def sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 else:
                     first = own[:count]
                 early.append(first if len(own) else own)
-                points.append(np.bincount((plain >> np.uint64(7)) % GROUPS, minlength=GROUPS).astype("<u4").tobytes())
+                maps.append(bit_map(own))
+                points.append(np.bincount((plain >> np.uint64(7)) % GROUPS, minlength=GROUPS))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(digests, np.uint64).view(np.int64)),
-                    pa.array(early, pa.list_(pa.int64())), pa.array(points, pa.binary()),
+                    pa.array(early, pa.list_(pa.int64())), pa.array(packed_points(np.array(points)), pa.binary()),
+                    pa.array(maps, pa.binary()),
                 ],
-                ["id", "size", "set_id", "early", "point"],
+                ["id", "size", "set_id", "early", "point", "bits"],
             )
 
-    return texts.mapInArrow(sketch, "id long, size long, set_id long, early array<long>, point binary")
+    return texts.mapInArrow(sketch, "id long, size long, set_id long, early array<long>, point binary, bits binary")
 
 
 class PointTree:
@@ -175,7 +225,7 @@ def meetings(blocks: DataFrame, piece_rows: int) -> DataFrame:
 def _near_pairs(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Positions of unconnected documents of a meeting that may be similar, and bounds of their overlaps."""
     keys, sizes, groups, sides = (table[c].to_numpy() for c in ("meeting", "size", "component", "side"))
-    points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
+    points = unpacked_points(table["point"].to_pylist())
     edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
     starts, lengths = edges[:-1], np.diff(edges)
     small = (lengths > 1) & (lengths <= PAGE)
@@ -270,32 +320,60 @@ def candidate_pairs(blocks: DataFrame, percent: int, pick: str) -> DataFrame:
     return found.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set"))
+def compared(
+    pairs: DataFrame, rows: DataFrame, unpack: Callable[[pa.Array], list[np.ndarray]], fits: Callable[..., bool]
+) -> DataFrame:
+    """Those of the pairs ``a, b`` that fit by what ``rows`` (``id, data``) hold of both.
+
+    The data of b moves to that of a.  A document with many partners is copied to several tasks.
+    """
+    centres = pairs.groupBy(F.col("a").alias("id")).agg(F.ceil(F.count("*") / PAIRS_TOGETHER).alias("parts"))
+    partners = pairs.join(centres.withColumnRenamed("id", "a"), "a").select(
+        F.col("b").alias("id"), F.col("a").alias("centre"), F.pmod(F.xxhash64("b"), "parts").alias("part")
+    )
+    centres = rows.join(centres, "id").select(
+        F.col("id").alias("centre"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+        F.lit(None).cast("long").alias("id"), "data",
+    )
+    together = centres.unionByName(rows.join(partners, "id").select("centre", "part", "id", "data"))
     kind = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        around, key = [], None
+        for batch in slices(batches, "data"):
             good = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * both >= percent * (len(x) + len(y) - both))
-            keep = np.flatnonzero(good)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(keep), batch.column(1).take(keep)], schema=kind)
-
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long")
+            keys = zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True)
+            for (centre, part, other), own in zip(keys, unpack(batch.column(3)), strict=True):
+                if other is None:
+                    # A repeated id has several rows, and each may be the similar one.
+                    around = [*around, own] if key == (centre, part) else [own]
+                    key = (centre, part)
+                elif any(fits(known, own) for known in around):
+                    good.append((centre, other))
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*good)] or [[], []], schema=kind)
 
+    return (
+        together.repartition("centre", "part")
+        .sortWithinPartitions("centre", "part", F.asc_nulls_first("id"))
+        .select("centre", "part", "id", "data")
+        .mapInArrow(compare, "a long, b long")
+    )
 
-def _sets_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            sets = [s.tobytes() for s in shingle_sets(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
-    return texts.join(ids, "id", "left_semi").mapInArrow(collect, "id long, shingles binary")
+def verified(pairs: DataFrame, bits: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose texts have similar enough sets."""
+    likely = compared(
+        pairs, bits, lambda column: [np.frombuffer(x, np.uint64) for x in column.to_pylist()],
+        lambda a, b: may_be_similar(a, b, percent),
+    )
+    likely = written(likely.distinct(), "likely-pairs")
+    found = compared(
+        likely, texts.withColumnRenamed("text", "data"), lambda column: shingle_sets(column, words),
+        lambda a, b: is_similar(a, b, percent),
+    )
+    found = written(found, "links")
+    drop(likely)
+    return found
 
 
 def link_documents(
@@ -311,38 +389,41 @@ def link_documents(
     nodes = (
         sketched.filter("size > 0").groupBy("size", "set_id").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
-    nodes = written(nodes, "distinct-sets")
     members = nodes.filter("copies > 1").join(sketched.select("id", "size", "set_id"), ["size", "set_id"])
-    copies = members.filter("id <> node").select("id", "node")
+    copies = written(members.filter("id <> node").select("id", "node"), "equal-sets")
 
     single = sketched.filter("size > 0").join(copies.select("id"), "id", "left_anti")
     early = single.select("id", F.explode("early").alias("shingle"))
     shared = early.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
     blocks = written(early.join(shared, "shingle").join(single.select("id", "size", "point"), "id"), "shingle-blocks")
+    bits = written(single.select("id", F.col("bits").alias("data")), "bit-maps")
+    sizes = written(sketched.groupBy("id").agg(F.max("size").alias("n_shingles")), "shingle-counts")
+    drop(sketched)
 
-    links, sets, component = None, None, F.col("id").alias("component")
+    links, parts, open_blocks = None, [copies], blocks.withColumn("component", F.col("id"))
     for pick in ("first", "closest", "every"):
-        if links is None:
-            open_blocks = blocks.select("*", component)
-        else:
+        if links is not None:
+            # Blocks within one component have nothing left to find, nor do documents without candidates.
             known = connected_components(links).withColumnRenamed("component", "known")
-            labelled = blocks.join(sets.select("id"), "id").join(known, "id", "left")
+            labelled = blocks.join(found_ids, "id").join(known, "id", "left")
             labelled = labelled.withColumn("component", F.coalesce("known", "id")).drop("known")
             mixed = labelled.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
             open_blocks = written(labelled.join(mixed.filter("x <> y").select("shingle"), "shingle"), "open-blocks")
         pairs = written(candidate_pairs(open_blocks, percent, pick), "candidate-pairs")
-        if sets is None:
-            ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-            sets = written(_sets_of(texts, ids, words), "shingle-sets")
-        found = written(verified(pairs, sets, percent), "links")
+        if links is None:
+            found_ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
+        else:
+            drop(open_blocks)
+        found = verified(pairs, bits, texts, words, percent)
+        drop(pairs)
+        parts.append(found)
         links = found if links is None else links.unionByName(found)
+    drop(blocks, bits, found_ids)
 
     whole = connected_components(links.unionByName(copies.select(F.col("id").alias("a"), F.col("node").alias("b"))))
-    return (
-        sketched.groupBy("id")
-        .agg(F.max("size").alias("n_shingles"))
-        .join(whole, "id", "left")
-        .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    drop(*parts)
+    return sizes.join(whole, "id", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
 
 

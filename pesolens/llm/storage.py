@@ -7,8 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pesolens.session import workspace
+from pesolens.sources.work_tables import read_back
 
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MOST_BATCH_ROWS = 2000
 
 
@@ -21,13 +23,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table and read it back, so that later steps start from files.
 
     A lost executor then costs the tasks it was running, not the steps before them.  Python tasks
-    get few rows at a time meanwhile, as texts may be long.
+    get few rows at a time meanwhile, as texts may be long.  The shuffle files behind the table are
+    freed as soon as it is complete.
     """
     spark, path = df.sparkSession, new_folder(df.sparkSession, name)
-    before = spark.conf.get(_BATCH_ROWS)
-    spark.conf.set(_BATCH_ROWS, min(int(before), MOST_BATCH_ROWS))
+    rows = min(int(spark.conf.get(_BATCH_ROWS)), MOST_BATCH_ROWS)
+    settings = {_BATCH_ROWS: str(rows), _FREE_SHUFFLES: "true"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(_BATCH_ROWS, before)
-    return spark.read.schema(df.schema).parquet(path)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    return read_back(df, path)
