@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pesolens.operators import identity, sequences
+from pesolens.operators import hotspots, identity, sequences
 from pesolens.operators.enrich import flagged
 from pesolens.operators.upsert import latest_versions
 from pesolens.plans import inputs
@@ -51,6 +51,11 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.fraud_rings(tx, inputs.accounts(spark, data_dir))
 
 
+def fraud_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas where at least ten flagged transactions lie within five kilometres of each other."""
+    return hotspots.hotspots(flagged(_current(spark, data_dir)))
+
+
 def customer_identity_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers registered under several ids who appear to be one person, by name and birth date."""
     return identity.identity_matches(inputs.customers(spark, data_dir))
@@ -146,6 +151,24 @@ SELECT id_cliente, anillo, count(*) OVER (PARTITION BY anillo) AS clientes_en_an
 FROM members LEFT JOIN counted USING (id_cliente)
 """
 
+FRAUD_HOTSPOTS_SQL = _CURRENT_SQL + """
+, puntos AS (
+  SELECT * FROM actual WHERE es_fraude_potencial AND NOT isnan(latitud) AND NOT isnan(longitud)
+     AND (latitud <> 0 OR longitud <> 0)
+), cerca AS (
+  SELECT a.id_transaccion AS a, b.id_transaccion AS b FROM puntos a JOIN puntos b
+    ON 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.latitud - a.latitud) / 2), 2)
+       + cos(radians(a.latitud)) * cos(radians(b.latitud)) * pow(sin(radians(b.longitud - a.longitud) / 2), 2)))) <= 5
+), densos AS (SELECT a AS id FROM cerca GROUP BY a HAVING count(*) >= 10),
+lazos AS (SELECT a, b FROM cerca WHERE a IN (FROM densos) AND b IN (FROM densos)),
+alcance AS (SELECT id, id AS otro FROM densos UNION SELECT r.id, l.b FROM alcance r JOIN lazos l ON r.otro = l.a),
+focos AS (SELECT id, min(otro) AS foco FROM alcance GROUP BY id),
+filas AS (SELECT DISTINCT a, foco FROM cerca JOIN focos ON b = id)
+SELECT foco, count(*) AS total_fraudes, coalesce(CAST(sum(CAST(monto AS DECIMAL(30,6))) AS DOUBLE), 0.0) AS monto_total,
+       min(latitud) AS latitud_min, max(latitud) AS latitud_max, min(longitud) AS longitud_min, max(longitud) AS longitud_max
+FROM filas JOIN puntos ON a = id_transaccion GROUP BY foco
+"""
+
 CUSTOMER_IDENTITY_MATCHES_SQL = r"""
 SELECT trim(regexp_replace(lower(strip_accents(concat_ws(' ', nombre, apellido_paterno, apellido_materno))), '\s+', ' ', 'g'))
          AS nombre_completo,

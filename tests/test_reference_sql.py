@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import assert_same, duckdb_frame
 
-from pesolens.plans import cards, fraud, investigation, load, payments, quality, rates, revisions, runs, staging
+from pesolens.plans import cards, fraud, investigation, load, merchants, payments, quality, rates, revisions, runs, staging
 from pesolens.streaming import jobs as streams
 
 CASES = {
@@ -15,6 +15,8 @@ CASES = {
     "transaction_velocity_features": (investigation.transaction_velocity_features, investigation.TRANSACTION_VELOCITY_FEATURES_SQL),
     "fraud_rings": (investigation.fraud_rings, investigation.FRAUD_RINGS_SQL),
     "customer_identity_matches": (investigation.customer_identity_matches, investigation.CUSTOMER_IDENTITY_MATCHES_SQL),
+    "fraud_hotspots": (investigation.fraud_hotspots, investigation.FRAUD_HOTSPOTS_SQL),
+    "merchant_name_variants": (merchants.merchant_name_variants, merchants.MERCHANT_NAME_VARIANTS_SQL),
     "fraud_report_revisions": (revisions.fraud_report_revisions, revisions.FRAUD_REPORT_REVISIONS_SQL),
     "card_fraud_exposure": (cards.card_fraud_exposure, cards.CARD_FRAUD_EXPOSURE_SQL),
     "enrich_transactions": (fraud.enrich_transactions, fraud.ENRICH_TRANSACTIONS_SQL),
