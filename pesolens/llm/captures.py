@@ -5,13 +5,19 @@ metadata.  Request and metadata name the response in ``WARC-Concurrent-To``.  Re
 gives its records; :func:`assemble` joins them through those identifiers into one nested row per
 capture.
 
-Null pages have an empty payload; a null url is written as an empty target.  Payloads of at least
+Length and digest of a payload are taken from the bytes read back, not from what the headers say; a revisit
+has those of the response it refers to, and none if that is missing.
+
+Null pages have an empty payload; a null url is written as an empty target.  Pages with a repeated id become
+one capture.  Payloads of at least
 ``REVISIT_BYTES`` bytes that occur more than once are stored once, with the largest page id.
 Records that name no response of the archive are left out of captures.
 """
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -19,10 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesolens.llm.storage import written
+from pesolens.sources.work_tables import drop
 
 REVISIT_BYTES = 1000
-# Pages per archive file; files are read whole, one per task at a time.
+# Archive files are read whole, one per task at a time, so they hold so many pages and bytes at most.
 FILE_PAGES = 1000
+FILE_BYTES = 256 << 20
 _END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -89,7 +97,10 @@ def write_archive(pages: DataFrame, path: str, file_pages: int = FILE_PAGES) ->
     )
     records = rows.select(F.concat_ws(_END, request, answer, metadata).alias("value"))
     # The text writer closes each row with the line ends that close a record.
-    records.write.option("lineSep", _END).option("maxRecordsPerFile", file_pages).text(path)
+    largest = rows.agg(F.max("bytes")).first()[0] or 0
+    file_pages = max(1, min(file_pages, FILE_BYTES // (largest + 2000)))
+    records.write.options(lineSep=_END, maxRecordsPerFile=file_pages, compression="gzip").text(path)
+    drop(revisits)
 
 
 def parse_records(data: bytes) -> Iterator[dict]:
@@ -100,21 +111,20 @@ def parse_records(data: bytes) -> Iterator[dict]:
         lines = data[start : body - 4].decode().split("\r\n")[1:]
         fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
         at = body + int(fields["content-length"])
-        block, length = data[body:at], None
+        block, length, digest = data[body:at], None, None
         if fields["warc-type"] in ("response", "revisit"):
-            head, _, block = block.partition(b"\r\n\r\n")
-            sizes = [x.split(b":")[1] for x in head.split(b"\r\n") if x.lower().startswith(b"content-length:")]
-            length = int(sizes[0]) if sizes else len(block)
+            block = block.partition(b"\r\n\r\n")[2]
+        if fields["warc-type"] == "response":
+            length, digest = len(block), hashlib.sha1(block).hexdigest()
         yield {
             "record_id": fields["warc-record-id"], "type": fields["warc-type"], "uri": fields.get("warc-target-uri"),
             "concurrent_to": fields.get("warc-concurrent-to"), "refers_to": fields.get("warc-refers-to"),
-            "digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None, "length": length,
-            "content": block,
+            "digest": digest, "length": length, "content": block,
         }
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives below ``path``."""
+def read_archive(spark: SparkSession, path: str, contents: bool = True) -> DataFrame:
+    """All records of the archives below ``path``; without ``contents`` that column is null."""
     text = ["record_id", "type", "uri", "concurrent_to", "refers_to", "digest"]
     kind = pa.schema([*[(c, pa.string()) for c in text], ("length", pa.int64()), ("content", pa.binary())])
 
@@ -122,8 +132,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for record in parse_records(content.as_py()):
-                    rows.append(record)
+                data = content.as_py()
+                for record in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+                    rows.append(record if contents else record | {"content": None})
                     if len(rows) == 1000:
                         yield pa.RecordBatch.from_pylist(rows, schema=kind)
                         rows = []
@@ -145,7 +156,7 @@ def assemble(records: DataFrame) -> DataFrame:
     def one(role: F.Column, name: str) -> F.Column:
         return F.min_by(F.when(role, whole), F.when(role, F.col("record_id"))).alias(name)
 
-    return (
+    captures = (
         records.withColumn("capture_id", key)
         .filter("capture_id IS NOT NULL")
         .groupBy("capture_id")
@@ -154,5 +165,11 @@ def assemble(records: DataFrame) -> DataFrame:
             one(F.col("type") == "metadata", "metadata"),
         )
         .filter("response IS NOT NULL")
-        .select("capture_id", F.col("response.uri").alias("uri"), "request", "response", "metadata")
     )
+    named = records.filter("type = 'response'").groupBy(F.col("record_id").alias("_named")).agg(
+        F.min(F.struct("digest", "length")).alias("_payload"))
+    known = captures.join(named, F.col("response.refers_to") == F.col("_named"), "left")
+    revisit = F.col("response.type") == "revisit"
+    response = F.col("response").withField("digest", F.when(revisit, F.col("_payload.digest")).otherwise(F.col("response.digest")))
+    response = response.withField("length", F.when(revisit, F.col("_payload.length")).otherwise(F.col("response.length")))
+    return known.select("capture_id", F.col("response.uri").alias("uri"), "request", response.alias("response"), "metadata")

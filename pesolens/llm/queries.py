@@ -19,7 +19,7 @@ from pesolens.llm import (
     token_blocks,
     topk,
 )
-from pesolens.llm.storage import new_folder, written
+from pesolens.llm.storage import new_folder
 from pesolens.sources.tables import table_path
 
 
@@ -109,7 +109,7 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives, read them back, and give each capture's payload and type."""
     path = new_folder(spark, "archives")
     captures.write_archive(_table(spark, data_dir, "pages"), path)
-    found = captures.assemble(captures.read_archive(spark, path))
+    found = captures.assemble(captures.read_archive(spark, path, contents=False))
 
     def page(record_id):
         return F.regexp_extract(record_id, r":(-?\d+)>$", 1).cast("long")
@@ -132,16 +132,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality and toxicity of every document; ``keep`` tells good documents that are not toxic."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    # Both ratings of a document row are joined by a key of its own, as ids may be null or repeated.
-    docs = docs.select("doc_id", "text", "source", "lang", F.monotonically_increasing_id().alias("row"))
-    docs = written(docs, "keyed-documents")
-    labels = labels.join(docs.select("doc_id", "row"), "doc_id").select("row", "quality", "toxic")
-    good = quality.rate_documents(docs, labels, "row").withColumnRenamed("posterior", "quality")
-    toxic = quality.rate_documents(docs, labels, "row", label_col="toxic")
-    toxic = toxic.select("row", F.col("posterior").alias("toxicity"))
-    keep = (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5)
-    rated = docs.select("row", "doc_id").join(good, "row").join(toxic, "row")
-    return rated.drop("row").withColumn("keep", keep)
+    rated = quality.rate_documents(docs, labels, label_cols=("quality", "toxic"))
+    quality_is, toxicity = F.col("quality.posterior"), F.col("toxic.posterior")
+    return rated.select(
+        "doc_id", *[F.col(f"quality.{c}").alias(c) for c in ("evidence", "host_rate", "path_rate")],
+        quality_is.alias("quality"), toxicity.alias("toxicity"), ((quality_is >= 0.5) & (toxicity < 0.5)).alias("keep"),
+    )
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Web archives and vector search against plain Python."""
 
+import glob
+import gzip
 import hashlib
+import os
 
 import numpy as np
 import pytest
@@ -59,3 +62,20 @@ def test_repeated_queries_find_all_their_neighbours(spark):
     asked = table.filter("vec_id = 3")
     found = topk.search(asked.union(asked), table, block_rows=7).collect()
     assert sorted((r["rank"], r.vec_id) for r in found) == [(k, 20 - k) for k in range(1, 6) for _ in range(2)]
+
+
+def test_a_changed_payload_changes_the_reported_digest(spark, scratch_dir):
+    page = "<p>" + "x" * 2000
+    rows = [(1, "u", page), (2, "u", page), (3, "u", "short")]
+    captures.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir + "/warc")
+    # The archive is damaged on purpose: one letter of the stored payload changes.
+    os.mkdir(scratch_dir + "/damaged")
+    for name in glob.glob(scratch_dir + "/warc/*.gz"):
+        with gzip.open(name) as whole, gzip.open(scratch_dir + "/damaged/" + os.path.basename(name), "w") as damaged:
+            damaged.write(whole.read().replace(b"<p>x", b"<p>y"))
+    changed = hashlib.sha1(page.replace("<p>x", "<p>y").encode()).hexdigest()
+    for folder, digest in (("warc", hashlib.sha1(page.encode()).hexdigest()), ("damaged", changed)):
+        found = captures.assemble(captures.read_archive(spark, f"{scratch_dir}/{folder}", contents=False)).collect()
+        found = {r.capture_id[19:-1]: r.response for r in found}
+        assert [found[i].digest for i in "12"] == [digest] * 2 and found["1"].type == "revisit"
+        assert found["1"].length == 2003 and found["3"].digest == hashlib.sha1(b"short").hexdigest()
