@@ -3,8 +3,8 @@
 Known shapes are found by pattern: assignments (``password = ...``), access keys and long
 hexadecimal strings.  Long mixed strings of letters and digits are further candidates.  The hash
 of every candidate is then counted over the whole corpus by distinct repositories and owners: a
-value that many owners have is a copied example, one that few owners have may be live.  Further
-candidates count as findings only if they are specific to few owners.
+value in many repositories or of many owners is a copied example, one that few have may be live.
+Further candidates count as findings only if they may be live.
 
 Positions are code points, the end exclusive.  Null texts count as empty.  Null owners and
 repositories are one owner and one repository.  Rows with equal ids are reported together,
@@ -40,6 +40,8 @@ MIXED = ("mixed", r"[A-Za-z0-9+/_-]{20,}", 0, 20)
 ORDER = {kind: i for i, (kind, *_) in enumerate([*KINDS, MIXED])}
 # A value seen with more owners than this is a copied example.
 FEW_OWNERS = 2
+# A value in more repositories than this is copied around, even if one owner has them all.
+FEW_REPOSITORIES = 20
 
 _COMPILED = [(k, re.compile(p, re.ASCII | re.IGNORECASE * (k == "assign")), g, n) for k, p, g, n in [*KINDS, MIXED]]
 # A quick test that every text with a finding passes.
@@ -114,11 +116,13 @@ def find_credentials(
     owner_col: str = "source",
     repository_col: str = "doc_id",
     few_owners: int = FEW_OWNERS,
+    few_repositories: int = FEW_REPOSITORIES,
 ) -> DataFrame:
     """Per document: ``id_col`` and ``findings``.
 
     A finding has ``start, end, kind, value`` (a SHA-256), the value's ``repositories`` and
-    ``owners`` in the corpus, and ``live``: whether at most ``few_owners`` owners have it.
+    ``owners`` in the corpus, and ``live``: whether at most ``few_owners`` owners and
+    ``few_repositories`` repositories have it.
     """
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(repository_col).cast("string").alias("repository"),
@@ -127,7 +131,7 @@ def find_credentials(
     found = written(find_candidates(rows), "credential-candidates")
     counts = ownership(found)
     each = found.select("id", F.explode("candidates").alias("c")).select("id", "c.*")
-    live = F.col("owners") <= few_owners
+    live = (F.col("owners") <= few_owners) & (F.col("repositories") <= few_repositories)
     kept = each.join(counts, "value").withColumn("live", live).filter((F.col("kind") != "mixed") | F.col("live"))
     rank = F.coalesce(*[F.when(F.col("kind") == k, i) for k, i in ORDER.items()])
     finding = F.struct("start", rank.alias("rank"), "end", "kind", "value", "repositories", "owners", "live")
