@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from pesolens.functions.columns import money_sum
 from pesolens.operators.enrich import flagged
+from pesolens.operators.survival import time_to_event
+from pesolens.operators.upsert import latest_versions
 from pesolens.plans import inputs
+from pesolens.plans.staging import STAGING_UPSERT_TRANSACTIONS_SQL
 from pesolens.sources.tables import read_table
 
 
@@ -31,6 +34,12 @@ def card_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def card_time_to_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card type, how long cards last from issue to the first flagged use of their account."""
+    current = latest_versions(inputs.transactions(spark, data_dir))
+    return time_to_event(read_table(spark, data_dir, "tarjetas"), current)
+
+
 # Reference SQL (DuckDB) over the raw tables transacciones and tarjetas.
 CARD_FRAUD_EXPOSURE_SQL = """
 WITH f AS (
@@ -47,3 +56,25 @@ n AS (
 SELECT t.tipo_tarjeta, t.estatus, coalesce(n.tarjetas, 0) AS tarjetas, t.total_fraudes, t.monto_total
 FROM t LEFT JOIN n ON t.tipo_tarjeta = n.tipo_tarjeta AND t.estatus IS NOT DISTINCT FROM n.estatus
 """
+
+CARD_TIME_TO_FRAUD_SQL = f"""
+WITH actual AS (SELECT *, CAST(fecha AS DATE) AS dia FROM ({STAGING_UPSERT_TRANSACTIONS_SQL}) WHERE fecha IS NOT NULL),
+periodo AS (SELECT min(dia) AS desde, max(dia) AS hasta FROM actual),
+vistas AS (
+  SELECT t.*, least(coalesce(fecha_vencimiento, hasta), hasta) AS fin FROM tarjetas t, periodo
+  WHERE fecha_emision BETWEEN desde AND hasta AND coalesce(fecha_vencimiento >= fecha_emision, true)
+), duran AS (
+  SELECT v.id_tarjeta, v.tipo_tarjeta, min(a.dia) IS NOT NULL AS evento,
+         date_diff('day', v.fecha_emision, coalesce(min(a.dia), any_value(v.fin))) AS dias
+  FROM vistas v LEFT JOIN actual a
+    ON a.num_cuenta = v.num_cuenta AND a.es_fraude_potencial AND a.dia BETWEEN v.fecha_emision AND v.fin
+  GROUP BY v.id_tarjeta, v.tipo_tarjeta, v.fecha_emision
+), conteos AS (
+  SELECT tipo_tarjeta, dias, count(*) FILTER (WHERE evento) AS eventos,
+         CAST(sum(count(*)) OVER (PARTITION BY tipo_tarjeta ORDER BY dias DESC) AS BIGINT) AS en_riesgo
+  FROM duran GROUP BY tipo_tarjeta, dias
+)
+SELECT tipo_tarjeta, CAST(dias AS INTEGER) AS dias, en_riesgo, eventos,
+       product(1 - eventos / en_riesgo) OVER (PARTITION BY tipo_tarjeta ORDER BY dias) AS supervivencia
+FROM conteos WHERE eventos > 0
+"""

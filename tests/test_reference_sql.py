@@ -18,6 +18,7 @@ CASES = {
     "fraud_hotspots": (investigation.fraud_hotspots, investigation.FRAUD_HOTSPOTS_SQL),
     "merchant_name_variants": (merchants.merchant_name_variants, merchants.MERCHANT_NAME_VARIANTS_SQL),
     "fraud_report_revisions": (revisions.fraud_report_revisions, revisions.FRAUD_REPORT_REVISIONS_SQL),
+    "card_time_to_fraud": (cards.card_time_to_fraud, cards.CARD_TIME_TO_FRAUD_SQL),
     "card_fraud_exposure": (cards.card_fraud_exposure, cards.CARD_FRAUD_EXPOSURE_SQL),
     "enrich_transactions": (fraud.enrich_transactions, fraud.ENRICH_TRANSACTIONS_SQL),
     "fraud_alerts": (fraud.fraud_alerts, fraud.FRAUD_ALERTS_SQL),
