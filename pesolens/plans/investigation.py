@@ -14,11 +14,17 @@ from pesolens.plans import inputs
 from pesolens.plans.staging import STAGING_UPSERT_TRANSACTIONS_SQL
 from pesolens.session import run_dir
 from pesolens.sources.tables import read_table
-from pesolens.sources.work_tables import written
+from pesolens.sources.work_tables import drop, written
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_versions(inputs.transactions(spark, data_dir))
+# What tells the versions of a transaction apart.
+_VERSION = ("id_transaccion", "fecha_registro", "monto", "es_fraude_potencial")
+
+
+def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The current version of each transaction; with ``columns``, only those and what versions are told apart by."""
+    tx = inputs.transactions(spark, data_dir)
+    return latest_versions(tx.select(*_VERSION, *columns) if columns else tx)
 
 
 def payments_after_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,20 +40,24 @@ def fraud_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_location_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged transactions over 300 km from the customer's previous one within three hours."""
-    return sequences.location_jumps(written(_current(spark, data_dir), "current-transactions"))
+    current = _current(spark, data_dir, "id_cliente", "fecha", "latitud", "longitud")
+    return sequences.location_jumps(written(current, "current-transactions"))
 
 
 def transaction_velocity_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a feature table that describes each transaction by what its customer did before it."""
     target = out_dir or run_dir(spark, data_dir, "features", "velocity")
-    features = sequences.velocity_features(written(_current(spark, data_dir), "current-transactions"))
+    current = written(_current(spark, data_dir, "id_cliente", "fecha", "comercio"), "current-transactions")
+    features = sequences.velocity_features(current)
     features.write.mode("overwrite").parquet(target)
+    drop(current)
     return spark.read.schema(features.schema).parquet(target)
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customers tied by shared accounts, directly or through others, with their flagged transactions."""
-    tx = written(_current(spark, data_dir).select("id_cliente", "num_cuenta", "es_fraude_potencial"), "account-use")
+    current = _current(spark, data_dir, "id_cliente", "num_cuenta")
+    tx = written(current.select("id_cliente", "num_cuenta", "es_fraude_potencial"), "account-use")
     return identity.fraud_rings(tx, inputs.accounts(spark, data_dir))
 
 

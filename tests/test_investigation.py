@@ -8,7 +8,9 @@ import pytest
 from pesolens import schemas
 from pesolens.operators import identity, sequences
 from pesolens.plans import profile, revisions, staging
+from pesolens.session import path_exists
 from pesolens.sources.text import read_export
+from pesolens.sources.work_tables import drop, written
 
 T0 = dt.datetime(2024, 3, 1, 12)
 
@@ -99,3 +101,12 @@ def test_profile_counts_and_unreadable_table(spark, scratch_dir):
         assert sorted(map(tuple, found.collect())) == [("good", "n", 1, 4, 0, 2), ("good", "t", 2, 4, 1, 2)]
     records = spark.read.parquet(f"{scratch_dir}/copies/_records").collect()
     assert {r.tabla: r.estatus for r in records} == {"good": "ok", "absent": "error"}
+
+
+def test_dropping_deletes_only_intermediate_tables(spark, scratch_dir):
+    made, kept = (written(spark.range(3), name) for name in ("made", "kept"))
+    folder = made.inputFiles()[0].rsplit("/", 1)[0]
+    spark.range(2).write.parquet(f"{scratch_dir}/given")
+    given = spark.read.parquet(f"{scratch_dir}/given")
+    drop(made, given)
+    assert not path_exists(spark, folder) and kept.count() == 3 and given.count() == 2
