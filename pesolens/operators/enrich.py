@@ -173,10 +173,10 @@ def enrich_with_dimensions(
     Streaming jobs prepare the dimensions once, partitioned and sorted by key,
     and reuse them for every micro-batch.
     """
-    fact = prepare_transactions(tx)
-    joined = lookup(fact, customers, "id_cliente", hot_customers, match_missing=match_missing_customers)
-    joined = lookup(joined, accounts, "num_cuenta", hot_accounts)
-    joined = lookup(joined, day_rates, "fecha_dia")
+    # The narrow side first and derived columns last: they would be shuffled with every transaction.
+    joined = lookup(tx, accounts, "num_cuenta", hot_accounts)
+    joined = lookup(joined, customers, "id_cliente", hot_customers, match_missing=match_missing_customers)
+    joined = lookup(prepare_transactions(joined), day_rates, "fecha_dia")
     joined = joined.withColumn(
         "monto_usd", convert_currency(F.col("monto"), F.col("tipo_cambio_mxn_usd"))
     )
