@@ -98,11 +98,14 @@ def risk_rank(tx: DataFrame, exact_to: float = 1e-7) -> DataFrame:
     """
     links = tx.where("comercio IS NOT NULL").groupBy("comercio", "id_cliente").agg(
         F.count("*").alias("filas"), F.count_if(is_true("es_fraude_potencial")).alias("fraudes"))
-    links = written(links, "merchant-customers")
+    stored = written(links, "merchant-customers")
+    # Dealt out by customer once and kept so: the steps then move no links, only sums.
+    parts = int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = stored.repartition(parts, "id_cliente").persist()
 
     def own(key: str) -> DataFrame:
         total = links.groupBy(key).agg(F.sum("filas").alias("total"), F.sum("fraudes").alias("fraudes"))
-        return written(total.withColumn("propia", F.col("fraudes") / F.col("total")), "own-shares")
+        return total.withColumn("propia", F.col("fraudes") / F.col("total"))
 
     def passed_on(risks: DataFrame, source: str, target: str, shares: DataFrame) -> DataFrame:
         """The risk of every ``target`` from that of every ``source``."""
@@ -111,7 +114,7 @@ def risk_rank(tx: DataFrame, exact_to: float = 1e-7) -> DataFrame:
         risk = F.col("propia") / 2 + F.col("suma") / F.col("total") / 2
         return shares.join(met, target).select(target, "total", "propia", risk.alias("riesgo"))
 
-    merchants, customers = own("comercio"), own("id_cliente")
+    merchants, customers = written(own("comercio"), "own-shares"), own("id_cliente").repartition(parts, "id_cliente").persist()
     now = written(merchants.select("comercio", "total", "propia", (F.col("propia") / 2).alias("riesgo")), "risks")
     while True:
         after = passed_on(passed_on(now, "comercio", "id_cliente", customers), "id_cliente", "comercio", merchants)
@@ -123,5 +126,7 @@ def risk_rank(tx: DataFrame, exact_to: float = 1e-7) -> DataFrame:
             break
     ranked = now.select("comercio", F.col("total").alias("filas"), F.col("propia").alias("tasa_propia"), "riesgo")
     ranked = written(numbered(ranked, [F.desc("riesgo"), F.asc("comercio")], "posicion"), "merchant-risks")
-    drop(now, links, merchants, customers)
+    customers.unpersist()
+    links.unpersist()
+    drop(now, stored, merchants)
     return ranked

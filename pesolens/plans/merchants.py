@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pesolens.operators import merchants
 from pesolens.operators.upsert import latest_versions
 from pesolens.plans import inputs
+from pesolens.session import partitions_for
+from pesolens.sources.tables import table_path
 
 
 def merchant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +18,10 @@ def merchant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants ranked by the risk that spreads from flagged transactions through shared customers."""
-    return merchants.risk_rank(latest_versions(inputs.transactions(spark, data_dir)))
+    tx = inputs.transactions(spark, data_dir).select(
+        "id_transaccion", "fecha_registro", "monto", "es_fraude_potencial", "id_cliente", "comercio")
+    with partitions_for(spark, table_path(data_dir, "transacciones")):
+        return merchants.risk_rank(latest_versions(tx))
 
 
 # Reference SQL (DuckDB) over the raw tables.
