@@ -155,6 +155,7 @@ def velocity_features(tx: DataFrame) -> DataFrame:
 
     ``tx`` holds one row per transaction id.  Running totals are read at the time of the transaction
     and 1 hour, 24 hours and 30 days before it; each feature is a difference of two of them.
+    Slots are 30 days long, so most of these times share one and are added up before they are shuffled.
     """
     at = epoch_micros("fecha")
     tx = tx.where(F.col("fecha").isNotNull())
@@ -162,20 +163,20 @@ def velocity_features(tx: DataFrame) -> DataFrame:
         F.struct(F.lit(h).alias("horas"), (at - h * HOUR).alias("en")) for h in (0, 1, 24, 720)])).alias("p")
     event = F.col("p.horas") == 0
     rows = tx.select("id_transaccion", "id_cliente", exact_money("monto").alias("monto"), points).select(
-        "id_transaccion", "id_cliente", "p.horas", "p.en", _slot(F.col("p.en"), DAY).alias("dia"),
+        "id_transaccion", "id_cliente", "p.horas", "p.en", _slot(F.col("p.en"), 30 * DAY).alias("tramo"),
         F.when(event, F.col("p.en")).alias("evento"), F.when(event, F.col("monto")).alias("monto"))
-    slot = ["id_cliente", "dia"]
+    slot = ["id_cliente", "tramo"]
     totals = {"n": F.count("evento"), "con_monto": F.count("monto"), "suma": F.sum("monto"), "ultimo": F.max("evento")}
 
     before = Window.partitionBy(*slot).orderBy("en").rangeBetween(Window.unboundedPreceding, -1)
     running = rows.select("id_transaccion", *slot, "horas", "en", *[c.over(before).alias(k) for k, c in totals.items()])
-    days = rows.groupBy(*slot).agg(*[c.alias(k) for k, c in totals.items()])
-    history = Window.partitionBy("id_cliente").orderBy("dia").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*slot, *[
+    slots = rows.groupBy(*slot).agg(*[c.alias(k) for k, c in totals.items()])
+    history = Window.partitionBy("id_cliente").orderBy("tramo").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.select(*slot, *[
         (F.max(k) if k == "ultimo" else F.sum(k)).over(history).alias(f"{k}_antes") for k in totals])
 
     zero = F.lit(0)
-    joined = running.join(days, slot).select(
+    joined = running.join(slots, slot).select(
         "id_transaccion", "horas", "en", F.coalesce("ultimo", "ultimo_antes").alias("ultimo"),
         *[(F.coalesce(k, zero) + F.coalesce(f"{k}_antes", zero)).alias(k) for k in ("n", "con_monto", "suma")])
 

@@ -12,8 +12,8 @@ from pesolens.operators.enrich import flagged
 from pesolens.operators.upsert import latest_versions
 from pesolens.plans import inputs
 from pesolens.plans.staging import STAGING_UPSERT_TRANSACTIONS_SQL
-from pesolens.session import run_dir
-from pesolens.sources.tables import read_table
+from pesolens.session import partitions_for, run_dir
+from pesolens.sources.tables import read_table, table_path
 from pesolens.sources.work_tables import drop, written
 
 
@@ -47,9 +47,10 @@ def customer_location_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_velocity_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a feature table that describes each transaction by what its customer did before it."""
     target = out_dir or run_dir(spark, data_dir, "features", "velocity")
-    current = written(_current(spark, data_dir, "id_cliente", "fecha", "comercio"), "current-transactions")
-    features = sequences.velocity_features(current)
-    features.write.mode("overwrite").parquet(target)
+    with partitions_for(spark, table_path(data_dir, "transacciones")):
+        current = written(_current(spark, data_dir, "id_cliente", "fecha", "comercio"), "current-transactions")
+        features = sequences.velocity_features(current)
+        features.write.mode("overwrite").parquet(target)
     drop(current)
     return spark.read.schema(features.schema).parquet(target)
 

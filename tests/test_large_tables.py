@@ -5,7 +5,7 @@ import os
 import pytest
 
 from pesolens import session
-from pesolens.plans import inputs, merchants
+from pesolens.plans import inputs, investigation, merchants
 
 SETTING = "spark.sql.shuffle.partitions"
 
@@ -29,6 +29,7 @@ def test_large_dimensions_are_hashed_and_derived_columns_not_shuffled(spark, dat
 
 
 @pytest.mark.parametrize("module, step, job", [
+    (investigation.sequences, "velocity_features", investigation.transaction_velocity_features),
     (merchants.merchants, "risk_rank", merchants.merchant_risk_rank),
 ])
 def test_partitions_follow_the_size_of_the_table(spark, data_dir, small_partitions, monkeypatch, module, step, job):
