@@ -5,7 +5,7 @@ import os
 import pytest
 
 from pesolens import session
-from pesolens.plans import inputs, investigation, merchants
+from pesolens.plans import inputs, investigation, learning, merchants
 
 SETTING = "spark.sql.shuffle.partitions"
 
@@ -31,6 +31,7 @@ def test_large_dimensions_are_hashed_and_derived_columns_not_shuffled(spark, dat
 @pytest.mark.parametrize("module, step, job", [
     (investigation.sequences, "velocity_features", investigation.transaction_velocity_features),
     (merchants.merchants, "risk_rank", merchants.merchant_risk_rank),
+    (learning.ML, "fraud_model_pipeline", learning.fraud_flag_model),
 ])
 def test_partitions_follow_the_size_of_the_table(spark, data_dir, small_partitions, monkeypatch, module, step, job):
     seen, original = [], getattr(module, step)
