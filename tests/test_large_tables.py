@@ -6,6 +6,8 @@ import pytest
 
 from pesolens import session
 from pesolens.plans import inputs, investigation, learning, merchants
+from pesolens.streaming import patterns
+from pesolens.streaming.runner import job_dir
 
 SETTING = "spark.sql.shuffle.partitions"
 
@@ -46,3 +48,12 @@ def test_partitions_follow_the_size_of_the_table(spark, data_dir, small_partitio
     (parts, columns), = seen
     assert parts > int(before) == int(spark.conf.get(SETTING))
     assert "latitud" not in columns
+
+
+def test_waiting_payments_are_held_in_partitions_by_size(spark, scratch_dir, data_dir, small_partitions):
+    for name in ("pagos", "transacciones"):
+        inputs.read_table(spark, data_dir, name).coalesce(1).write.parquet(f"{scratch_dir}/{name}.parquet")
+    patterns.stream_payments_without_activity(spark, scratch_dir).count()
+    base = job_dir(spark, "payments_without_activity", scratch_dir, ["pagos", "transacciones"])
+    held = [n for n in os.listdir(f"{base}/checkpoint/state/0") if n.isdigit()]
+    assert len(held) > int(spark.conf.get(SETTING))
