@@ -10,21 +10,26 @@ All words and all runs of up to ``order`` words are counted, however rare they a
 
 At least half an occurrence of each context is left for words not seen after it.
 
-A text's score is a sum over its runs: each adds its backoff weight as a context, and, if it was
-seen, what that changes against backing off.  So one join with the tables of the model scores all
-runs, whatever their length.  The commonest runs are broadcast instead, which changes no score.
+All runs of two or more tokens with the same word before the last token meet in one part, with all
+that their probabilities depend on but the counts of single words.  So each token of a text travels
+once, in packed columns, and its part both learns from it and scores it.  The parts are worked off
+in a few turns, and the files of a turn are freed before the next.  A word that fills several parts
+is divided by the word before it, and each of its parts is told how often its pairs occur.
 
 Null texts count as empty and consist of the end token.  Rows with equal ids are scored together.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pesolens.llm.storage import written
@@ -32,79 +37,123 @@ from pesolens.llm.word_arrays import mix, slices, split_words
 
 ORDER = 3
 COMMON_RUNS = 1 << 18
+PART_TOKENS = 1 << 20
+TURNS = 3
 # Counts above this are trusted as they are.
 TRUSTED = 5
 # Stand for the two ends of a text among the word hashes.
-BEGIN_HASH, END_HASH = mix(np.array([0xBE6, 0xE0D], np.uint64)).view(np.int64).tolist()
-_PRIMES = [
-    np.uint64(p)
-    for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-]
+BEGIN_HASH, END_HASH = mix(np.array([0xBE6, 0xE0D], np.uint64))
+_CHAIN = np.uint64(0xC2B2AE3D27D4EB4F)
+_SLICE = 4 << 20
+# What is known of a token's text.
+_LEARN, _ASKED, _NO_ID, _DIVIDED = 1, 2, 4, 8
 
 
-def _turned(x: np.ndarray, bits: int) -> np.ndarray:
-    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+def joined_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of a run from the hashes of two parts of it."""
+    return mix(context * _CHAIN + word)
 
 
-def joined_hash(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """Hash of a run from those of the run without its last and without its first word.
-
-    The same as Spark's ``xxhash64(context, suffix)``.
-    """
-    p1, p2, p3, p4, p5 = _PRIMES
-    out = np.full(len(context), 42, np.uint64)
-    for part in (context, suffix):
-        out += p5 + np.uint64(8)
-        out ^= _turned(part.view(np.uint64) * p2, 31) * p1
-        out = _turned(out, 27) * p1 + p4
-        out = (out ^ (out >> np.uint64(33))) * p2
-        out = (out ^ (out >> np.uint64(29))) * p3
-        out ^= out >> np.uint64(32)
-    return out.view(np.int64)
-
-
-def _runs(column: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Hashes of the runs of 1 to ``order`` tokens that end at each token, its row and its place there.
-
-    Place 0 is the beginning of a text; a run of ``n`` tokens can end at place ``n - 1`` or later.
-    """
+def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all tokens, their rows and their places there; place 0 is the beginning of a text."""
     words = split_words(column)
     ends = np.stack([words.rows[:-1], words.rows[1:]], axis=1).ravel()
-    tokens = np.insert(words.hashes().view(np.int64), ends, np.tile([BEGIN_HASH, END_HASH], len(column)))
+    tokens = np.insert(words.hashes(), ends, np.tile([BEGIN_HASH, END_HASH], len(column)))
     sizes = np.diff(words.rows) + 2
-    runs = [tokens]
-    for _ in range(order - 1):
-        runs.append(joined_hash(np.roll(runs[-1], 1), runs[-1]))
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return runs, np.repeat(np.arange(len(column)), sizes), place
+    return tokens, np.repeat(np.arange(len(column)), sizes), place
+
+
+def _contexts(tokens: np.ndarray, place: np.ndarray, at: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Hashes of the 1 to ``longest`` tokens before each position ``at``; 0 where its text has fewer."""
+    found = [tokens[at - 1]]
+    for n in range(2, longest + 1):
+        found.append(np.where(place[at] >= n, joined_hash(found[-1], tokens[at - n]), np.uint64(0)))
+    return found
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order with equal keys side by side, and where each key starts in it."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    return order, np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[: len(keys)])
+
+
+def _find(keys: np.ndarray, asked: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each asked key among sorted ones, 0 if it is missing, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(asked), values.dtype), np.zeros(len(asked), bool)
+    near = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    found = keys[near] == asked
+    return np.where(found, values[near], 0), found
+
+
+def _packed(part: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row for each part, with its entries of each column as one binary value."""
+    if not len(part):
+        return
+    part = part.astype(np.min_scalar_type(int(part.max())))
+    order = np.argsort(part, kind="stable")
+    ranked = part[order]
+    cuts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    ends = np.append(cuts[1:], len(part))
+    out = [pa.array(ranked[cuts].astype(np.int32))]
+    for values in columns.values():
+        values = values[order]
+        out.append(pa.array([values[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()))
+    yield pa.RecordBatch.from_arrays(out, ["part", *columns])
+
+
+def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+
+def _schema(columns: Iterable[str]) -> str:
+    return ", ".join(["part int", *(f"{c} binary" for c in columns)])
+
 
+def _by_part(packed: DataFrame, parts: int) -> GroupedData:
+    """The rows of each part together, in as many tasks as there are parts."""
+    return packed.repartition(parts, "part").groupBy("part")
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each token occurs in the column ``text``: ``key`` (a hash), ``count``."""
+
+def word_counts(rows: DataFrame) -> DataFrame:
+    """Each token of ``text``: ``key`` (a hash), ``count`` in rows to ``learn`` from, ``uses`` in all."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
-            (tokens,), _, place = _runs(batch.column(0), 1)
-            words, counts = np.unique(tokens[place > 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["key", "count"])
+        for batch in slices(batches, "text", _SLICE):
+            tokens, row, place = _tokens(batch.column("text"))
+            at = np.flatnonzero(place > 0)
+            order, starts = _groups(tokens[at])
+            learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(np.int64)[row[at]]
+            counts, uses = np.add.reduceat(learn[order], starts), np.diff(np.append(starts, len(at)))
+            keys = tokens[at[order[starts]]].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, counts, uses)], ["key", "count", "uses"])
 
-    return texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    found = rows.select("text", "learn").mapInArrow(count, "key long, count long, uses long")
+    return found.groupBy("key").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
 
 
-def run_counts(texts: DataFrame, length: int) -> DataFrame:
-    """How often each run of ``length`` tokens occurs: ``context, suffix, count``."""
+def counts_of_counts(texts: DataFrame, length: int, parts: int) -> dict[int, int]:
+    """How many runs of ``length`` tokens occur once, twice and so on, as far as discounts need it."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
-            runs, _, place = _runs(batch.column(0), length)
-            last = np.flatnonzero(place >= length - 1)
-            _, first, counts = np.unique(runs[-1][last], return_index=True, return_counts=True)
-            at = last[first]
-            columns = [pa.array(runs[-2][at - 1]), pa.array(runs[-2][at]), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["context", "suffix", "count"])
+        for batch in slices(batches, "text", _SLICE):
+            tokens, _, place = _tokens(batch.column("text"))
+            at = np.flatnonzero(place >= length - 1)
+            runs = joined_hash(_contexts(tokens, place, at, length - 1)[-1], tokens[at])
+            runs, counts = np.unique(runs, return_counts=True)
+            yield from _packed((runs >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), {"run": runs, "count": counts})
+
+    def tally(table: pa.Table) -> pa.Table:
+        order, starts = _groups(_unpacked(table, "run", np.uint64))
+        counts = np.add.reduceat(_unpacked(table, "count", np.int64)[order], starts)
+        few = np.bincount(counts[counts <= TRUSTED + 1], minlength=TRUSTED + 2)
+        return pa.table({"count": np.arange(len(few)), "n": few})
 
-    found = texts.mapInArrow(count, "context long, suffix long, count long")
-    return found.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+    runs = texts.select("text").mapInArrow(count, _schema(["run", "count"]))
+    found = written(_by_part(runs, parts).applyInArrow(tally, "count long, n long"), "counts-of-counts")
+    return {r["count"]: r["n"] for r in found.groupBy("count").agg(F.sum("n").alias("n")).collect()}
 
 
 def discounts(counts_of_counts: dict[int, int], trusted: int = TRUSTED) -> np.ndarray:
@@ -123,104 +172,217 @@ def discounts(counts_of_counts: dict[int, int], trusted: int = TRUSTED) -> np.nd
     return out
 
 
-def backoff(texts: DataFrame, length: int, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Weights of all contexts of ``length - 1`` tokens, and all runs of ``length`` tokens.
+@dataclass
+class Parts:
+    """Deals tokens to ``count`` parts by the word before them; ``divided`` words take ``shares`` parts each."""
+
+    count: int
+    divided: np.ndarray
+    shares: np.ndarray
+
+    def shares_of(self, before: np.ndarray) -> np.ndarray:
+        """Number of parts of each word, 0 if it is not divided."""
+        return _find(self.divided, before, self.shares)[0]
 
-    ``shorter`` has the probability ``chance`` of each run (``key``) that is one token shorter.  The
-    contexts have ``key, count, value`` (log10 of the backoff weight), the runs also their ``chance``,
-    and as ``value`` what they add to the log10 probability that backing off would give.
+    def part(self, before: np.ndarray, share: np.ndarray | int = 0) -> np.ndarray:
+        return ((before % np.uint64(self.count)).astype(np.int64) + share) % self.count
+
+
+def told_pairs(rows: DataFrame, parts: Parts, common: Broadcast) -> DataFrame:
+    """What parts cannot see in their own tokens, packed for each ``part``.
+
+    These are the counts (``known``) of all words that are not ``common``, and how often (``times``)
+    each ``word`` follows a divided one (``before1``).
     """
-    lower = shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("lower"))
-    runs = written(run_counts(texts, length).join(lower, "suffix"), "run-counts")
-    few = runs.filter(F.col("count") <= TRUSTED + 1).groupBy("count").agg(F.count("*").alias("n")).collect()
-    factors = F.array(*map(F.lit, discounts({r["count"]: r["n"] for r in few}).tolist()))
-    kept = F.col("count") * F.coalesce(F.get(factors, F.col("count").cast("int")), F.lit(1.0))
-    sums = runs.groupBy("context").agg(F.sum("count").alias("count"), F.sum(kept).alias("kept"), F.sum("lower").alias("seen"))
-    total = F.greatest(F.col("count").cast("double"), F.col("kept") + 0.5)
-    left, free = 1 - F.col("kept") / F.col("total"), F.greatest(1 - F.col("seen"), F.lit(1e-12))
-    contexts = sums.withColumn("total", total).select("context", "count", "total", F.log10(left / free).alias("weight"))
-    contexts = written(contexts, "backoff-weights")
-    chance = runs.join(contexts.drop("count"), "context").withColumn("chance", kept / F.col("total"))
-    value = F.log10(F.col("chance") / F.col("lower")) - F.col("weight")
-    seen = chance.select(F.xxhash64("context", "suffix").alias("key"), "count", "chance", value.alias("value"))
-    return contexts.select(F.col("context").alias("key"), "count", F.col("weight").alias("value")), written(seen, "seen-runs")
+
+    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SLICE):
+            tokens, row, place = _tokens(batch.column("text"))
+            at = np.flatnonzero(place > 0)
+            at = at[~_find(common.value[0], tokens[at], common.value[1])[1] | (parts.shares_of(tokens[at - 1]) > 0)]
+            order, starts = _groups(joined_hash(tokens[at - 1], tokens[at]))
+            learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(np.int64)[row[at]]
+            times, at = np.add.reduceat(learn[order], starts), at[order[starts]]
+            yield from _packed(parts.part(tokens[at]), {"word": tokens[at], "before1": tokens[at - 1], "times": times})
+
+    def tell(table: pa.Table) -> pa.Table:
+        word, before = (_unpacked(table, c, np.uint64) for c in ("word", "before1"))
+        times = _unpacked(table, "times", np.int64)
+        order, starts = _groups(joined_hash(before, word))
+        times, at = np.add.reduceat(times[order], starts), order[starts]
+        word, before = word[at], before[at]
+        order, starts = _groups(word)
+        known = np.empty(len(word), np.int64)
+        known[order] = np.repeat(np.add.reduceat(times[order], starts), np.diff(np.append(starts, len(word))))
+        shares = parts.shares_of(before)
+        copies = np.maximum(shares, 1)
+        at = np.repeat(np.arange(len(word)), copies)
+        share = np.arange(len(at)) - np.repeat(np.cumsum(copies) - copies, copies)
+        columns = {
+            "word": word[at], "before1": np.where(shares > 0, before, np.uint64(0))[at],
+            "times": np.where(shares > 0, times, 0)[at], "known": known[at],
+        }
+        return pa.Table.from_batches(_packed(parts.part(before[at], share), columns))
+
+    found = rows.select("text", "learn").mapInArrow(pairs, _schema(["word", "before1", "times"]))
+    return _by_part(found, parts.count).applyInArrow(tell, _schema(["word", "before1", "times", "known"]))
+
+
+def _with_context(
+    before: np.ndarray, word: np.ndarray, times: np.ndarray, lower: np.ndarray, factors: np.ndarray
+) -> np.ndarray:
+    """log10 P(word | before) of each entry, given that after the shorter context (``lower``).
+
+    ``times`` says how often the entry occurs in training.  All entries of a context must be given.
+    """
+    order, starts = _groups(joined_hash(before, word))
+    counts, at = np.add.reduceat(times[order], starts), order[starts]
+    kept = counts * factors[np.minimum(counts, TRUSTED + 1)]
+    value = lower[at]
+    by_context, firsts = _groups(before[at])
+    seen = np.where(counts > 0, 10.0**value, 0.0)
+    count, whole, free = (np.add.reduceat(x[by_context], firsts) for x in (counts, kept, seen))
+    total = np.maximum(np.maximum(count, whole + 0.5), 0.5)
+    weight = np.where(count > 0, np.log10((1 - whole / total) / np.maximum(1 - free, 1e-12)), 0.0)
+    context = np.empty(len(at), np.int64)
+    context[by_context] = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(at))))
+    value = np.where(counts > 0, np.log10(np.where(counts > 0, kept, 1.0) / total[context]), value + weight[context])
+    out = np.empty(len(word))
+    out[order] = np.repeat(value, np.diff(np.append(starts, len(word))))
+    return out
 
 
 def score_texts(
     docs: DataFrame,
-    training: DataFrame,
+    training: DataFrame | Column,
     id_col: str = "doc_id",
     text_col: str = "text",
     order: int = ORDER,
     common_runs: int = COMMON_RUNS,
+    part_tokens: int = PART_TOKENS,
 ) -> DataFrame:
     """Learn from the texts of ``training`` and score those of ``docs``.
 
+    ``training`` is a table, or a condition that picks rows of ``docs``; then each text is read once.
+    The counts of the ``common_runs`` commonest words are broadcast, which changes no score.
+
     Returns ``id_col, n_tokens, n_known, train_tokens, base_score, score``: tokens with the end
     token, those seen in training, the number of training tokens, the log10 probability under
     add-half unigrams, and that under the backoff model.
     """
-    texts = training.select(F.col(text_col).alias("text"))
-    words = written(word_counts(texts), "word-counts")
-    tokens, types = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    columns = [F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")]
+    if isinstance(training, Column):
+        rows = docs.select(*columns, F.coalesce(training, F.lit(False)).alias("learn"), F.lit(True).alias("asked"))
+    else:
+        rows = docs.select(*columns, F.lit(False).alias("learn"), F.lit(True).alias("asked")).unionByName(
+            training.select(*columns, F.lit(True).alias("learn"), F.lit(False).alias("asked"))
+        )
+    words = written(word_counts(rows), "word-counts")
+    tokens, types, uses = words.agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), F.coalesce(F.sum("uses"), F.lit(0))
+    ).first()
     base_total = tokens + 0.5 * (types + 1)
-    unseen = math.log10(0.5 / base_total)
-
-    shorter = words.withColumn("chance", (F.col("count") + 0.5) / base_total)
-    # Only words have a base: what a known word adds to the base score of an unseen one.
-    none = F.lit(None).cast("double")
-    table = shorter.select("key", "count", (F.log10("chance") - unseen).alias("base"), none.alias("value"))
-    for length in range(2, order + 1):
-        contexts, shorter = backoff(texts, length, shorter)
-        for part in (contexts, shorter):
-            table = table.unionByName(part.select("key", "count", none.alias("base"), "value"))
-
-    often = table.orderBy(F.desc("count"), "key").limit(common_runs).select("key").distinct()
-    often = table.join(F.broadcast(often), "key").groupBy("key")
-    top = often.agg(F.count("base").alias("known"), *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("base", "value")])
-    top = top.toArrow().sort_by("key")
-    common = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in top.columns])
-    own = pa.struct([("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("value", pa.float64())])
-
-    def start(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, *values = common.value
-        for batch in slices(batches, "text"):
-            n = batch.num_rows
-            runs, row, place = _runs(batch.column(1), order)
-            sums, missing = np.zeros((3, n)), []
-            for length, hashes in enumerate(runs, 1):
-                at = np.flatnonzero(place >= length - 1)
-                if len(keys):
-                    near = np.minimum(np.searchsorted(keys, hashes[at]), len(keys) - 1)
-                    found = keys[near] == hashes[at]
-                    for total, value in zip(sums, values, strict=True):
-                        total += np.bincount(row[at[found]], value[near[found]], n)
-                    at = at[~found]
-                missing.append((row[at], hashes[at]))
-            # One row with the sums of each document, then the runs that the tables have to tell about.
-            sizes = np.bincount(row, minlength=n) - 1
-            parts = [sizes, sums[0].astype(np.int64), sizes * unseen + sums[1], sums[2]]
-            sums_of = pa.StructArray.from_arrays([pa.array(p) for p in parts], fields=list(own))
-            places = mix(row[place == 0].astype(np.uint64) + runs[0][place == 1].view(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(places), sums_of], ["id", "key", "own"])
-            rows, hashes = (np.concatenate(x) for x in zip(*missing, strict=True))
-            if len(rows):
-                ids = batch.column(0).take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes), pa.nulls(len(rows), own)], ["id", "key", "own"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        start, "id long, key long, own struct<tokens: long, known: long, base: double, value: double>"
-    )
-    base = F.sum("own.base") + F.coalesce(F.sum("base"), F.lit(0.0))
-    return (
-        rows.join(table.drop("count"), "key", "left")
-        .groupBy("id")
-        .agg(
-            F.sum("own.tokens").alias("n_tokens"),
-            (F.sum("own.known") + F.count("base")).alias("n_known"),
-            F.lit(tokens).cast("long").alias("train_tokens"),
-            base.alias("base_score"),
-            (base + F.sum("own.value") + F.coalesce(F.sum("value"), F.lit(0.0))).alias("score"),
+
+    top = words.orderBy(F.desc("uses"), "key").limit(common_runs).select("key", "count").toArrow()
+    keys, counts = top["key"].to_numpy().view(np.uint64), top["count"].to_numpy()
+    ranked = np.argsort(keys)
+    common = docs.sparkSession.sparkContext.broadcast((keys[ranked], counts[ranked]))
+    many = words.filter(F.col("uses") > part_tokens).select("key", "uses").toArrow()
+    # Each text begins as often as it ends.
+    divided = {k % 2**64: n for k, n in zip(many["key"].to_pylist(), many["uses"].to_pylist(), strict=True)}
+    if int(END_HASH) in divided:
+        divided[int(BEGIN_HASH)] = divided.pop(int(END_HASH))
+    n_parts = max(1, -(-uses // part_tokens))
+    shares = [min(n_parts, -(-divided[k] // part_tokens)) for k in sorted(divided)]
+    parts = Parts(n_parts, np.array(sorted(divided), np.uint64), np.array(shares, np.int64))
+
+    learned = rows.filter("learn")
+    factors = [
+        np.append(discounts(counts_of_counts(learned, length, n_parts)), 1.0) for length in range(2, order + 1)
+    ]
+    told = written(told_pairs(rows, parts, common), "word-pairs")
+    contexts = [f"before{n}" for n in range(1, max(order, 2))]
+
+    def deal(turn: int, turns: int):
+        def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text", _SLICE):
+                tokens, row, place = _tokens(batch.column("text"))
+                at = np.flatnonzero(place > 0)
+                shares = parts.shares_of(tokens[at - 1])
+                by = np.where(place[at] > 1, tokens[at - 2], tokens[at]) % np.maximum(shares, 1).astype(np.uint64)
+                part = parts.part(tokens[at - 1], by.astype(np.int64))
+                mine = np.flatnonzero(part % turns == turn)
+                at, part, row = at[mine], part[mine], row[at[mine]]
+                learn, asked = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("learn", "asked"))
+                ids = batch.column("id")
+                about = _LEARN * learn + _ASKED * asked + _NO_ID * ids.is_null().to_numpy(zero_copy_only=False)
+                about = about[row] + _DIVIDED * (shares[mine] > 0)
+                before = dict(zip(contexts, _contexts(tokens, place, at, len(contexts)), strict=True))
+                ids = ids.fill_null(0).to_numpy()[row]
+                yield from _packed(part, {"id": ids, "about": about.astype(np.uint8), "word": tokens[at], **before})
+
+        return dealt
+
+    def score(table: pa.Table) -> pa.Table:
+        told, texts = (table.filter(f(table["about"])) for f in (pc.is_null, pc.is_valid))
+        about, word = _unpacked(texts, "about", np.uint8), _unpacked(texts, "word", np.uint64)
+        rare, times, known = (
+            _unpacked(told, c, kind) for c, kind in (("word", np.uint64), ("times", np.int64), ("known", np.int64))
+        )
+        pairs = np.flatnonzero(times)
+        ranked, starts = _groups(rare)
+        ranked = ranked[starts]
+
+        def count_of(words: np.ndarray) -> np.ndarray:
+            counts, found = _find(common.value[0], words, common.value[1])
+            counts[~found] = _find(rare[ranked], words[~found], known[ranked])[0]
+            return counts
+
+        counts = count_of(word)
+        base = np.log10((counts + 0.5) / base_total)
+        value = base.copy()
+        for n, factor in enumerate(factors):
+            before = _unpacked(texts, contexts[n], np.uint64)
+            at = np.flatnonzero(before)
+            # Parts of a divided word are told all its pairs instead of counting their own.
+            learn = (about & _LEARN > 0) & ((about & _DIVIDED == 0) | (n > 0))
+            entries = [before[at], word[at], learn[at].astype(np.int64), value[at]]
+            if n == 0 and len(pairs):
+                lower = np.log10((count_of(rare[pairs]) + 0.5) / base_total)
+                more = (_unpacked(told, "before1", np.uint64)[pairs], rare[pairs], times[pairs], lower)
+                entries = [np.concatenate(x) for x in zip(entries, more, strict=True)]
+            value[at] = _with_context(*entries, factor)[: len(at)]
+
+        # Sums of each document, dealt by document; those without an id make up a part of their own.
+        at = np.flatnonzero(about & _ASKED)
+        ids, no_id = _unpacked(texts, "id", np.int64)[at], about[at] & _NO_ID > 0
+        starts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (no_id[1:] != no_id[:-1]))[: len(at)])
+        sums = [np.add.reduceat(x[at], starts) for x in ((counts > 0).astype(np.int64), base, value)]
+        values = [ids[starts], np.diff(np.append(starts, len(at))), *sums]
+        part = np.where(no_id[starts], groups, mix(ids[starts].view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+        packed = list(_packed(part, dict(zip(("id", *kinds), values, strict=True))))
+        return pa.Table.from_batches(packed) if packed else pa.table({c: pa.array([], t) for c, t in sums_type.items()})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        ids = _unpacked(table, "id", np.int64)
+        order, starts = _groups(ids)
+        sums = {c: np.add.reduceat(_unpacked(table, c, kind)[order], starts) for c, kind in kinds.items()}
+        no_id = np.full(len(starts), table["part"][0].as_py() == groups)
+        return pa.table({"id": pa.array(ids[order[starts]], mask=no_id), **sums})
+
+    kinds = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
+    sums_type = {"part": pa.int32(), "id": pa.binary(), **dict.fromkeys(kinds, pa.binary())}
+    scored, turns = [], min(TURNS, n_parts)
+    groups = n_parts // (2 * turns) + 1
+    for turn in range(turns):
+        texts = rows.mapInArrow(deal(turn, turns), _schema(["id", "about", "word", *contexts]))
+        both = texts.unionByName(told.filter(F.col("part") % turns == turn), allowMissingColumns=True)
+        sums = _by_part(both, n_parts).applyInArrow(score, _schema(["id", *kinds]))
+        found = _by_part(sums, groups).applyInArrow(
+            add_up, "id long, n_tokens long, n_known long, base_score double, score double"
         )
-        .withColumnRenamed("id", id_col)
+        scored.append(written(found, "part-scores"))
+    whole = reduce(DataFrame.unionByName, scored).groupBy("id").agg(*[F.sum(c).alias(c) for c in kinds])
+    return whole.select(
+        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -99,7 +99,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a backoff model learned from four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = katz.score_texts(docs, docs.filter(~held_out))
+    scored = katz.score_texts(docs, ~held_out)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
