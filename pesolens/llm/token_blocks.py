@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import array
 import functools
+import itertools
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -62,21 +63,40 @@ class PieceEncoder(dict):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._whole = re.compile("|".join([*added, _ODD_SPACES.pattern]))
+        vocabulary = self._tokenizer.get_vocab()
+        self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        # Byte-level vocabularies write a space as this letter.
+        self._after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def _encode(self, text: str) -> bytes:
         return array.array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece)
-        if len(self) < _KEPT_PIECES and len(piece) <= 32:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if self._whole.search(text):
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces.  Those of one space and a word go as a single text, cut where a token begins with a space."""
+        plain = [p for p in pieces if p[0] == " " and not p[1:2].isspace() and len(p) > 1]
+        others = list(pieces.difference(plain))
+        for piece, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self[piece] = array.array("I", found.ids).tobytes()
+        (found,) = self._tokenizer.encode_batch_fast(["".join(plain)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        cuts = [*(4 * np.flatnonzero(self._after_space[ids])).tolist(), 4 * len(ids)]
+        ids = ids.tobytes()
+        self.update(zip(plain, [ids[a:b] for a, b in itertools.pairwise(cuts)], strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [None if self._whole.search(text) else _PIECES.findall(text) for text in texts]
+        new = set(itertools.chain.from_iterable(filter(None, split))).difference(self)
+        self._learn(new)
+        out = [
+            self._encode(text) if pieces is None else b"".join(map(self.__getitem__, pieces))
+            for text, pieces in zip(texts, split, strict=True)
+        ]
+        full = len(self) > _KEPT_PIECES
+        for piece in new:
+            if full or len(piece) > 32:
+                del self[piece]
+        return out
 
 
 @functools.lru_cache(maxsize=1)
@@ -149,8 +169,9 @@ def write_token_blocks(
             return pa.RecordBatch.from_pylist([row], schema=segment_type)
 
         for batch in slices(batches, "text"):
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode(text.as_py()) + end
+            encoded = encoder.encode(batch.column(1).to_pylist())
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
+                ids += end
                 doc_ids.append(doc_id)
                 lengths.append(len(ids) // 4)
                 parts.append(ids)
