@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pesolens.llm import ftrl
+from pesolens.llm.storage import short_batches
 from pesolens.llm.word_arrays import slices
 
 UNDETERMINED = "und"
@@ -91,7 +92,8 @@ def _document_frequencies(labelled: DataFrame) -> tuple[np.ndarray, int]:
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["feature", "documents"])
 
     found = labelled.select("text").mapInArrow(count, "feature long, documents long")
-    rows = found.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
+    with short_batches(labelled.sparkSession):
+        rows = found.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
     out = np.zeros(FEATURES, np.int64)
     out[rows["feature"].to_numpy()] = rows["documents"].to_numpy()
     return out, labelled.count()
@@ -112,7 +114,9 @@ def _sparse_rows(sample: DataFrame) -> pa.Table:
                 ["at", "part", "label"],
             )
 
-    return sample.select("text", "label").mapInArrow(count, "at array<int>, part array<float>, label string").toArrow()
+    found = sample.select("text", "label").mapInArrow(count, "at array<int>, part array<float>, label string")
+    with short_batches(sample.sparkSession):
+        return found.toArrow()
 
 
 def fit(labelled: DataFrame, text_col: str, label_col: str, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
@@ -151,14 +155,12 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def guess(texts):
-        import pandas as pd
-
+    # Arrow columns can be cut without copying all texts of a batch into Python.
+    @F.arrow_udf("lang_pred string, score double")
+    def guess(texts: pa.Array) -> pa.Array:
         known = shared.value
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        out = []
-        for part in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text"):
+        out = [pa.array([], pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))]
+        for part in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
             letters = np.array([any(map(str.isalpha, t or "")) for t in part.column(0).to_pylist()], bool)
             if known.languages:
                 scores, _ = known.scores(part.column(0))
@@ -168,8 +170,9 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
                 score = np.where(letters, chances.max(axis=1), 0.0)
             else:
                 picked, score = np.full(len(letters), UNDETERMINED, object), np.zeros(len(letters))
-            out.append(pd.DataFrame({"lang_pred": picked, "score": np.clip(score, 0, 1)}))
-        return pd.concat(out) if out else pd.DataFrame({"lang_pred": [], "score": []})
+            columns = [pa.array(picked, pa.string()), pa.array(np.clip(score, 0, 1), pa.float64())]
+            out.append(pa.StructArray.from_arrays(columns, ["lang_pred", "score"]))
+        return pa.concat_arrays(out)
 
     rows = docs.select(F.struct("*").alias("row"), guess(text_col).alias("guess"))
     return rows.select(*[f"row.{c}" for c in docs.columns if c not in ("lang_pred", "score")], "guess.*")

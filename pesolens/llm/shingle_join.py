@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pesolens.llm.storage import written
+from pesolens.llm.storage import short_batches, written
 from pesolens.llm.word_arrays import mix, ngrams, slices, split_words
 from pesolens.operators.components import connected_components
 from pesolens.sources.work_tables import drop
@@ -121,7 +121,8 @@ def frequent_shingles(texts: DataFrame, words: int) -> pa.Table:
 
     counts = texts.select("text").mapInArrow(repeated, "shingle long, count long").groupBy("shingle")
     common = counts.agg(F.sum("count").alias("count")).filter(F.col("count") >= FREQUENT)
-    return common.orderBy(F.desc("count"), "shingle").limit(FREQUENT_LISTED).toArrow().sort_by("shingle")
+    with short_batches(texts.sparkSession):
+        return common.orderBy(F.desc("count"), "shingle").limit(FREQUENT_LISTED).toArrow().sort_by("shingle")
 
 
 def sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
