@@ -39,6 +39,8 @@ ORDER = 3
 COMMON_RUNS = 1 << 18
 PART_TOKENS = 1 << 20
 TURNS = 3
+# Up to so many keys are searched one by one.
+FEW_KEYS = 1 << 10
 # Counts above this are trusted as they are.
 TRUSTED = 5
 # Stand for the two ends of a text among the word hashes.
@@ -74,16 +76,35 @@ def _contexts(tokens: np.ndarray, place: np.ndarray, at: np.ndarray, longest: in
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order with equal keys side by side, and where each key starts in it."""
-    order = np.argsort(keys)
+    # Numbers sort much faster than an order of them, so the position takes the place of the low bits.
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = keys.view(np.uint64) & ~low
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
     ranked = keys[order]
-    return order, np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[: len(keys)])
+    new = ranked[1:] != ranked[:-1]
+    if ((ranked[1:] ^ ranked[:-1])[new].view(np.uint64) <= low).any():
+        # Different keys that agree in the other bits may be mixed up.
+        order = np.argsort(keys)
+        ranked = keys[order]
+        new = ranked[1:] != ranked[:-1]
+    return order, np.flatnonzero(np.append(True, new)[: len(keys)])
 
 
 def _find(keys: np.ndarray, asked: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value of each asked key among sorted ones, 0 if it is missing, and whether it is there."""
     if not len(keys):
         return np.zeros(len(asked), values.dtype), np.zeros(len(asked), bool)
-    near = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    if len(keys) > FEW_KEYS and len(asked) > FEW_KEYS:
+        # Each distinct key is looked up once, and near ones after each other.
+        order, starts = _groups(asked)
+        near = np.empty(len(asked), np.int64)
+        near[order] = np.repeat(np.searchsorted(keys, asked[order[starts]]), np.diff(np.append(starts, len(asked))))
+    else:
+        near = np.searchsorted(keys, asked)
+    near = np.minimum(near, len(keys) - 1)
     found = keys[near] == asked
     return np.where(found, values[near], 0), found
 
@@ -143,11 +164,12 @@ def counts_of_counts(texts: DataFrame, length: int, parts: int) -> dict[int, int
             at = np.flatnonzero(place >= length - 1)
             runs = joined_hash(_contexts(tokens, place, at, length - 1)[-1], tokens[at])
             runs, counts = np.unique(runs, return_counts=True)
-            yield from _packed((runs >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), {"run": runs, "count": counts})
+            part = (runs >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            yield from _packed(part, {"run": runs, "count": counts.astype(np.uint32)})
 
     def tally(table: pa.Table) -> pa.Table:
         order, starts = _groups(_unpacked(table, "run", np.uint64))
-        counts = np.add.reduceat(_unpacked(table, "count", np.int64)[order], starts)
+        counts = np.add.reduceat(_unpacked(table, "count", np.uint32)[order].astype(np.int64), starts)
         few = np.bincount(counts[counts <= TRUSTED + 1], minlength=TRUSTED + 2)
         return pa.table({"count": np.arange(len(few)), "n": few})
 
@@ -185,7 +207,8 @@ class Parts:
         return _find(self.divided, before, self.shares)[0]
 
     def part(self, before: np.ndarray, share: np.ndarray | int = 0) -> np.ndarray:
-        return ((before % np.uint64(self.count)).astype(np.int64) + share) % self.count
+        part = (before % np.uint64(self.count)).astype(np.int64) + share
+        return np.where(part < self.count, part, part - self.count)
 
 
 def told_pairs(rows: DataFrame, parts: Parts, common: Broadcast) -> DataFrame:
@@ -308,9 +331,13 @@ def score_texts(
             for batch in slices(batches, "text", _SLICE):
                 tokens, row, place = _tokens(batch.column("text"))
                 at = np.flatnonzero(place > 0)
-                shares = parts.shares_of(tokens[at - 1])
-                by = np.where(place[at] > 1, tokens[at - 2], tokens[at]) % np.maximum(shares, 1).astype(np.uint64)
-                part = parts.part(tokens[at - 1], by.astype(np.int64))
+                before = tokens[at - 1]
+                shares = parts.shares_of(before)
+                divided, share = np.flatnonzero(shares), np.zeros(len(at), np.int64)
+                own = at[divided]
+                by = np.where(place[own] > 1, tokens[own - 2], tokens[own])
+                share[divided] = by % shares[divided].astype(np.uint64)
+                part = parts.part(before, share)
                 mine = np.flatnonzero(part % turns == turn)
                 at, part, row = at[mine], part[mine], row[at[mine]]
                 learn, asked = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("learn", "asked"))

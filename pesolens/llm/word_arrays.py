@@ -22,7 +22,8 @@ PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
 _CHAIN = np.uint64(0xD6E8FEB86659FD93)
-_WINDOW = 1 << 20
+# Bytes hashed at a time: few enough for the arrays of a step to stay in the processor's cache.
+_WINDOW = 1 << 15
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -83,7 +84,7 @@ class Words:
             first, last = int(self.starts[i]), int(self.ends[j - 1])
             up, down = _power_tables(last - first + 1)
             sums = np.zeros(last - first + 1, np.uint64)
-            np.cumsum(_CODES[self.data[first:last]] * up[: last - first], out=sums[1:])
+            np.cumsum(_CODES.take(self.data[first:last], mode="wrap") * up[: last - first], out=sums[1:])
             a, b = self.starts[i:j] - first, self.ends[i:j] - first
             out[i:j] = (sums[b] - sums[a]) * down[a]
             i = j
@@ -108,7 +109,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def split_words(column: pa.Array, separators: np.ndarray = SPACES) -> Words:
     """Find the maximal runs of non-separator bytes in each row."""
     data, offsets = text_buffer(column)
-    inside = ~separators[data]
+    inside = (~separators).take(data, mode="wrap")
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
