@@ -20,7 +20,6 @@ documents; a null document id sorts first.  An empty table gives an empty datase
 
 from __future__ import annotations
 
-import array
 import functools
 import itertools
 import os
@@ -29,13 +28,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
-from pesolens.llm.word_arrays import slices
+from pesolens.llm.word_arrays import slices, text_buffer
 
 SEGMENT_SCHEMA = (
     "part int, start long, doc_ids array<long>, lengths array<long>, "
@@ -44,59 +45,139 @@ SEGMENT_SCHEMA = (
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 20
 
-# Byte-level BPE never merges across a change from non-space to space.
-_PIECES = re.compile(r"\s*\S+|\s+")
-# Characters that Python's \s takes as space and the tokenizer does not.
-_ODD_SPACES = re.compile("[\x1c-\x1f]")
-_KEPT_PIECES = 200_000
-
-
-class PieceEncoder(dict):
-    """Encode texts with a byte-level BPE tokenizer, remembering the ids of common pieces.
-
-    Texts with an added token (such as an end marker) or unusual separators are encoded whole.
+# Kinds of bytes.  The two-byte letters are Latin and Cyrillic ones; other characters beyond ASCII are of any kind.
+_BLANK, _BREAK, _LETTER, _DIGIT, _SIGN, _QUOTE, _LEAD, _ANY = range(8)
+_KINDS = np.full(256, _SIGN, np.uint8)
+_KINDS[128:] = _ANY
+_KINDS[[*range(0xC3, 0xCA), 0xD0, 0xD1]] = _LEAD
+_KINDS[[*range(65, 91), *range(97, 123)]] = _LETTER
+_KINDS[48:58] = _DIGIT
+_KINDS[9:14] = _BREAK
+_KINDS[[ord(" "), ord("'")]] = _BLANK, _QUOTE
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u027f\u0400-\u047f"
+# Pieces that the tokenizer never splits before it merges.
+_PLAIN = f"^ ?(?:[{_LETTERS}]+|[0-9]+|[!-&(-/:-@\\[-`{{-~]+)$"
+_WIDE_SPACES = "\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_KEPT_PIECES = 500_000
+
+
+def _begins(before: int, kind: int) -> bool:
+    """Whether the tokenizer always splits between bytes of these kinds, whatever else is around them."""
+    if before <= _BREAK:
+        return before == _BREAK and kind > _BREAK
+    if kind <= _BREAK:
+        return True
+    signs = before == _SIGN and kind == _QUOTE
+    return before <= _SIGN and kind <= _QUOTE and before != kind and not signs
+
+
+_BEGINS = np.array([_begins(before, kind) for before in range(8) for kind in range(8)])
+
+
+def _byte_letters() -> np.ndarray:
+    """The code points by which byte-level vocabularies write bytes; line ends are left as they are."""
+    letters = np.arange(256, dtype="<u4")
+    others = np.array([*range(33), *range(127, 161), 173])
+    letters[others] = 256 + np.arange(len(others))
+    letters[ord("\n")] = ord("\n")
+    return letters
+
+
+def _take(ids: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the chosen pieces, one piece after the other, and where each ends (after a first 0)."""
+    starts = ends[which]
+    lengths = ends[which + 1] - starts
+    out = np.concatenate([[0], np.cumsum(lengths)])
+    return ids[np.repeat(starts - out[:-1], lengths) + np.arange(out[-1])], out
+
+
+class PieceEncoder:
+    """Encode texts with a byte-level BPE tokenizer: every different piece once, remembering the ids of short ones.
+
+    Texts are cut only where the tokenizer splits them in any case.  Texts with an added token (such as an
+    end marker) or a wide space next to another space are encoded whole, as are all texts if the tokenizer
+    splits by other rules.
     """
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary, rules = self._tokenizer.get_vocab(), self._tokenizer.pre_tokenizer
+        self._cuts = (
+            isinstance(rules, ByteLevel) and rules.use_regex and not rules.add_prefix_space
+            and self._tokenizer.normalizer is None and vocabulary.keys() >= set(ByteLevel.alphabet())
+        )
         added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([*added, _ODD_SPACES.pattern]))
-        vocabulary = self._tokenizer.get_vocab()
-        self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
-        # Byte-level vocabularies write a space as this letter.
-        self._after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
-
-    def _encode(self, text: str) -> bytes:
-        return array.array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces.  Those of one space and a word go as a single text, cut where a token begins with a space."""
-        plain = [p for p in pieces if p[0] == " " and not p[1:2].isspace() and len(p) > 1]
-        others = list(pieces.difference(plain))
-        for piece, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self[piece] = array.array("I", found.ids).tobytes()
-        (found,) = self._tokenizer.encode_batch_fast(["".join(plain)], add_special_tokens=False)
+        spaces = f"[{_WIDE_SPACES}][\t-\r {_WIDE_SPACES}]|[\t-\r ][{_WIDE_SPACES}]"
+        self._whole = "|".join([*added, spaces])
+        # The same merges for pieces that need no splitting, one a line.
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = CharDelimiterSplit("\n")
+        self._letters = _byte_letters()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._pieces = pa.array([], pa.large_string())
+        self._ids, self._ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All pieces of the texts in order, and the number of the first piece of each text."""
+        data, rows = text_buffer(texts)
+        begins = np.zeros(len(data), bool)
+        if self._cuts:
+            kinds = _KINDS[data]
+            leads = np.flatnonzero(kinds == _LEAD)
+            # The signs for times and divided by lie among the letters.
+            signs = (data[leads] == 0xC3) & np.isin(data[leads + 1], [0x97, 0xB7])
+            kinds[leads] = kinds[leads + 1] = np.where(signs, _ANY, _LETTER)
+            begins[1:] = _BEGINS[kinds[:-1] * 8 + kinds[1:]]
+            # The last of several spaces goes with the word after it, if there is one.
+            space = kinds <= _BREAK
+            begins[1:-1] |= space[:-2] & space[1:-1] & ~space[2:]
+            finals = rows[1:][np.diff(rows) > 1] - 1
+            begins[finals] = _BEGINS[kinds[finals - 1] * 8 + kinds[finals]]
+            whole = pc.match_substring_regex(texts, self._whole).to_numpy(zero_copy_only=False)
+            for row in np.flatnonzero(whole):
+                begins[rows[row] : rows[row + 1]] = False
+        begins[rows[:-1][np.diff(rows) > 0]] = True
+        starts = np.flatnonzero(begins)
+        buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_string(), len(starts), buffers), np.searchsorted(starts, rows)
+
+    def _encode(self, plain: list[str], others: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of new pieces, and where each piece ends."""
+        lines = self._letters[np.frombuffer("\n".join(plain).encode(), np.uint8)].tobytes().decode("utf-32-le")
+        (found,) = self._merger.encode_batch_fast([lines], add_special_tokens=False)
         ids = np.array(found.ids, "<u4")
-        cuts = [*(4 * np.flatnonzero(self._after_space[ids])).tolist(), 4 * len(ids)]
-        ids = ids.tobytes()
-        self.update(zip(plain, [ids[a:b] for a, b in itertools.pairwise(cuts)], strict=True))
+        sizes = np.fromiter((len(piece.encode()) for piece in plain), np.int64, len(plain))
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes)) + 1
+        rest = [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        more = np.cumsum([len(ids), *map(len, rest)])[1:]
+        return np.concatenate([ids, *rest]), np.concatenate([ends, more])
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [None if self._whole.search(text) else _PIECES.findall(text) for text in texts]
-        new = set(itertools.chain.from_iterable(filter(None, split))).difference(self)
-        self._learn(new)
-        out = [
-            self._encode(text) if pieces is None else b"".join(map(self.__getitem__, pieces))
-            for text, pieces in zip(texts, split, strict=True)
-        ]
-        full = len(self) > _KEPT_PIECES
-        for piece in new:
-            if full or len(piece) > 32:
-                del self[piece]
-        return out
+        if isinstance(texts, list):
+            texts = pa.array(texts, pa.string())
+        pieces, rows = self._cut(texts)
+        pieces = pieces.dictionary_encode()
+        known = len(self._pieces)
+        at = pc.index_in(pieces.dictionary, value_set=self._pieces).fill_null(-1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(at < 0)
+        plain = pc.match_substring_regex(pieces.dictionary.take(pa.array(new)), _PLAIN).to_numpy(zero_copy_only=False)
+        new = np.concatenate([new[plain], new[~plain]])
+        at[new] = known + np.arange(len(new))
+        learned = pieces.dictionary.take(pa.array(new))
+        names = learned.to_pylist()
+        count = int(plain.sum())
+        new_ids, new_ends = self._encode(names[:count], names[count:])
+        ids = np.concatenate([self._ids, new_ids])
+        ends = np.concatenate([self._ends, len(self._ids) + new_ends])
+        out, out_ends = _take(ids, ends, at[pieces.indices.to_numpy()])
+        if known < _KEPT_PIECES:
+            short = np.flatnonzero(pc.binary_length(learned).to_numpy() <= 32)
+            self._pieces = pa.concat_arrays([self._pieces, learned.take(pa.array(short))])
+            self._ids, self._ends = _take(ids, ends, np.concatenate([np.arange(known), known + short]))
+        return [out[a:b].tobytes() for a, b in itertools.pairwise(out_ends[rows].tolist())]
 
 
 @functools.lru_cache(maxsize=1)
@@ -168,8 +249,8 @@ def write_token_blocks(
             row = _segment(part, start, doc_ids, lengths, b"".join(parts), unit, level)
             return pa.RecordBatch.from_pylist([row], schema=segment_type)
 
-        for batch in slices(batches, "text"):
-            encoded = encoder.encode(batch.column(1).to_pylist())
+        for batch in slices(batches, "text", 4 << 20):
+            encoded = encoder.encode(batch.column(1))
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 ids += end
                 doc_ids.append(doc_id)
