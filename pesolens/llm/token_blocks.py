@@ -58,7 +58,7 @@ _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u027f\u0400-\u047f"
 # Pieces that the tokenizer never splits before it merges.
 _PLAIN = f"^ ?(?:[{_LETTERS}]+|[0-9]+|[!-&(-/:-@\\[-`{{-~]+)$"
 _WIDE_SPACES = "\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_KEPT_PIECES = 500_000
+_KEPT_PIECES = 200_000
 
 
 def _begins(before: int, kind: int) -> bool:
@@ -249,7 +249,7 @@ def write_token_blocks(
             row = _segment(part, start, doc_ids, lengths, b"".join(parts), unit, level)
             return pa.RecordBatch.from_pylist([row], schema=segment_type)
 
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text"):
             encoded = encoder.encode(batch.column(1))
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 ids += end
@@ -318,6 +318,7 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     documents = segments.mapInArrow(decode, "part int, doc_id long, offset long, n_tokens long, ids binary")
-    return documents.join(before, "part").select(
+    # A row for each part is few: sending it around spares a shuffle of all ids.
+    return documents.join(F.broadcast(before), "part").select(
         "doc_id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids"
     )
